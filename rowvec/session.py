@@ -114,3 +114,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the session's checkpoint folder and return the result.
+
+    Used where a wide derived projection is consumed by several joins, so the
+    optimizer plans over a plain scan instead of re-deriving the expressions.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
