@@ -190,7 +190,8 @@ class BatchEncoder(Encoder):
                     elapsed[i] = (time.perf_counter() - one) * 1000.0
         return pd.DataFrame({"vector": vectors, "failed": failed, "elapsed_ms": elapsed})
 
-    def encode(self, text: Column) -> Column:
+    def encode_udf(self):
+        """The vectorised UDF (text -> result struct) running this encoder."""
         _ship()
         encoder = self
 
@@ -199,7 +200,10 @@ class BatchEncoder(Encoder):
             for texts in batches:
                 yield encoder._encode_series(texts)
 
-        return _encode(text)
+        return _encode
+
+    def encode(self, text: Column) -> Column:
+        return self.encode_udf()(text)
 
 
 class SentenceModelEncoder(BatchEncoder):
