@@ -87,27 +87,32 @@ def scan_csv_lenient(spark: SparkSession, path: str, schema: T.StructType,
                      sep: str = ",") -> DataFrame:
     """Read delimited text files with a header leniently: bad fields become null.
 
-    Returns ``file_name``, ``line_no`` (1-based, header included) and the
-    schema's columns, one row per non-empty data line. Files are read as
-    lines, so every record is one line; line numbers are found without
-    sending any file to a single task: each split is numbered locally and
-    offset by the line counts of the earlier splits of the same file.
+    Returns ``source_file`` (the file's path), ``line_no`` (1-based, header
+    included), any partition columns of the folder, and the schema's columns,
+    one row per non-empty data line. Files are read as lines, so every record
+    is one line. Line numbers are found without sending a file to a single
+    task: each split is numbered locally and offset by the line counts of the
+    earlier splits of the same file.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    text = spark.read.text(path)
+    partitions = [c for c in text.columns if c != "value"]
+    raw = text.select(
+        F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("_line"))
+        F.col("value").alias("_line"), *partitions)
     local = raw.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("file_name", "_start").orderBy("_pos")))
-    counts = raw.groupBy("file_name", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = local.join(offsets, ["file_name", "_start"]).select(
-        "file_name", (F.col("_off") + F.col("_r")).cast("int").alias("line_no"), "_line")
+        "_r", F.row_number().over(Window.partitionBy("source_file", "_start").orderBy("_pos")))
+    counts = raw.groupBy("source_file", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("source_file", "_start",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = local.join(offsets, ["source_file", "_start"]).select(
+        "source_file", (F.col("_off") + F.col("_r")).cast("int").alias("line_no"), "_line", *partitions)
     data = numbered.where((F.col("line_no") > 1) & (F.regexp_replace("_line", "\r$", "") != ""))
     parsed = parse_csv_lines(data, "_line", schema, sep)
-    return parsed.select("file_name", "line_no", *[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
+    return parsed.select("source_file", "line_no", *partitions,
+                         *[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
