@@ -11,9 +11,9 @@ Every encoder exposes ``encode(text) -> Column`` returning
 Two implementations:
 
 * :class:`HashingEncoder` - signed feature hashing (Weinberger et al., 2009),
-  deterministic and offline. Tokens are hashed inside the JVM with built-in
-  functions; only the per-row hash arrays cross to Python, where one vectorised
-  ``bincount`` per Arrow batch builds the vectors. It is lexical, not semantic.
+  deterministic and offline. Each Arrow batch is lower-cased in Arrow,
+  tokenised, hashed through a bounded per-worker token cache, and turned into
+  vectors by one vectorised ``bincount``. It is lexical, not semantic.
 * :class:`SentenceModelEncoder` - a pretrained sentence model exported to ONNX
   (for example all-MiniLM-L6-v2, 384 values), loaded once per Python worker and
   used for inference only, in batches.
@@ -23,6 +23,9 @@ Custom encoders subclass :class:`BatchEncoder` and implement ``encode_batch``.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import re
 import time
 from collections.abc import Iterator, Sequence
 
@@ -46,17 +49,9 @@ _RESULT_ARROW = pa.struct([
 ])
 
 HASH_WIDTH = 384
-# Tokens: maximal runs of ASCII lower-case letters and digits after lower-casing.
-TOKEN_PATTERN = "([a-z0-9]+)"
 _SIGN_BIT = 2**31
 
 
-def token_hashes(text: Column) -> Column:
-    """array<bigint>: for each token, the first 8 hex digits of its MD5 as an integer."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 1)
-    return F.transform(tokens, lambda t: F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"))
-
-
 def hashed_matrix(hashes: np.ndarray, rows: np.ndarray, n_rows: int, width: int) -> np.ndarray:
     """Signed, L2-normalised hashing vectors, one row per text.
 
@@ -78,16 +73,35 @@ def _vectors_to_arrow(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~valid))
 
 
+# Tokens: maximal runs of ASCII lower-case letters and digits after lower-casing.
+_TOKEN_RE = re.compile("[a-z0-9]+")
+# Hashes of recently seen tokens, per Python worker; bounded so memory does not
+# grow with the vocabulary of the data.
+TOKEN_CACHE_SIZE = 1 << 18
+
+
+@functools.lru_cache(maxsize=TOKEN_CACHE_SIZE)
+def token_hash(token: str) -> int:
+    """First 8 hex digits of the token's MD5 (of its UTF-8 bytes) as an unsigned integer."""
+    return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
+
+
 @F.arrow_udf(RESULT_TYPE)
-def _hashing_vectors(hash_lists: pa.Array) -> pa.Array:
+def _hashing_vectors(texts: pa.Array) -> pa.Array:
     start = time.perf_counter()
-    if isinstance(hash_lists, pa.ChunkedArray):
-        hash_lists = hash_lists.combine_chunks()
-    n = len(hash_lists)
-    flat = pc.list_flatten(hash_lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    parents = pc.list_parent_indices(hash_lists).to_numpy(zero_copy_only=False)
-    matrix = hashed_matrix(flat, parents, n, HASH_WIDTH)
-    valid = hash_lists.is_valid().to_numpy(zero_copy_only=False)
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    n = len(texts)
+    hashes: list[int] = []
+    rows: list[int] = []
+    for i, text in enumerate(pc.utf8_lower(texts).to_pylist()):
+        if text is None:
+            continue
+        for token in _TOKEN_RE.findall(text):
+            hashes.append(token_hash(token))
+            rows.append(i)
+    matrix = hashed_matrix(np.array(hashes, dtype=np.int64), np.array(rows, dtype=np.int64), n, HASH_WIDTH)
+    valid = texts.is_valid().to_numpy(zero_copy_only=False)
     vectors = _vectors_to_arrow(matrix, valid)
     per_row = (time.perf_counter() - start) * 1000.0 / max(n, 1)
     return pa.StructArray.from_arrays(
@@ -129,7 +143,7 @@ class HashingEncoder(Encoder):
 
     def encode(self, text: Column) -> Column:
         _ship()
-        return _hashing_vectors(token_hashes(text))
+        return _hashing_vectors(text)
 
 
 # One loaded model per Python worker process, keyed by encoder identity.

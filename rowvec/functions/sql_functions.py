@@ -40,10 +40,6 @@ def profile_text_sql(fields, fallback: str, numeric) -> str:
 
 
 HASHING_UDF = "rowvec_hashing_vectors"
-TOKEN_HASHES_SQL = (
-    "transform(regexp_extract_all(lower({text}), '([a-z0-9]+)', 1), "
-    "t -> CAST(conv(substring(md5(t), 1, 8), 16, 10) AS BIGINT))"
-)
 
 
 def register_encoder(spark: SparkSession, encoder: enc.Encoder | None = None) -> str:
@@ -52,7 +48,7 @@ def register_encoder(spark: SparkSession, encoder: enc.Encoder | None = None) ->
     encoder = encoder or enc.HashingEncoder()
     if isinstance(encoder, enc.HashingEncoder):
         spark.udf.register(HASHING_UDF, enc._hashing_vectors)
-        return f"{HASHING_UDF}({TOKEN_HASHES_SQL})"
+        return f"{HASHING_UDF}({{text}})"
     name = f"rowvec_encode_{abs(hash(encoder.cache_key())) % 10**8}"
     spark.udf.register(name, encoder.encode_udf())
     return f"{name}({{text}})"
