@@ -30,7 +30,7 @@ def decode_image(image: Column) -> Column:
     """
     parsed = F.from_json(image, schemas.HOLDER_IMAGE)
     fields = [
-        F.to_timestamp(parsed["created_at"]).alias("created_at") if c == "created_at"
+        F.try_to_timestamp(parsed["created_at"]).alias("created_at") if c == "created_at"
         else parsed[c].alias(c)
         for c in schemas.HOLDER_COLUMNS
     ]
@@ -148,10 +148,12 @@ def change_activity(changes: DataFrame) -> DataFrame:
 def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every key with the log interval in which it was current.
 
-    ``valid_to_lsn`` is the position of the key's next event of any op, which
-    needs the ordered neighbours of each key: a window partitioned by key.
-    That is the one place a very hot key concentrates in a task; its memory
-    is bounded by Spark's spilling window buffer, not by the executor heap.
+    ``valid_to_lsn`` is the position of the key's next event of any op. The
+    versions are range-partitioned on (key, position) into blocks, so a key
+    with very many versions is spread over several blocks; the next position
+    is found inside each block, and the last version of a key in a block
+    takes the first version of the following block when it is the same key
+    (a table with one row per block, broadcast).
     """
     events = dedupe_events(changes)
     decoded = decode_changes(events).select(
@@ -164,9 +166,16 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         *VALUE_COLUMNS)
     from pyspark.sql import Window
 
-    w = Window.partitionBy("_id").orderBy("valid_from_lsn")
-    ordered = base.unionByName(decoded).withColumn(
-        "valid_to_lsn", F.lead("valid_from_lsn").over(w))
+    from rowvec.operators.ordering import BLOCK, with_blocks
+
+    blocked = with_blocks(base.unionByName(decoded), [F.col("_id"), F.col("valid_from_lsn")])
+    inside = blocked.withColumn("_next", F.lead("valid_from_lsn").over(
+        Window.partitionBy(BLOCK, "_id").orderBy("valid_from_lsn")))
+    firsts = blocked.groupBy(BLOCK).agg(F.min(F.struct("_id", "valid_from_lsn")).alias("_first"))
+    following = firsts.select(BLOCK, F.lead("_first").over(Window.orderBy(BLOCK)).alias("_nf"))
+    joined = inside.join(F.broadcast(following), BLOCK)
+    valid_to = F.coalesce(F.col("_next"), F.when(F.col("_nf._id") == F.col("_id"), F.col("_nf.valid_from_lsn")))
+    ordered = joined.withColumn("valid_to_lsn", valid_to)
     return ordered.where(F.col("_op") != "d").select(
         "_id", "valid_from_lsn", "valid_to_lsn", "valid_from_ts",
         F.col("valid_to_lsn").isNull().alias("is_current"), *VALUE_COLUMNS)
