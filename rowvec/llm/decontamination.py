@@ -2,8 +2,8 @@
 
 The benchmark's items are cut into windows of consecutive words, the distinct
 windows are broadcast as a hash table, and every window of every document is
-looked up in it. The key is the window's first, middle and last word; a hit is
-then verified word by word, so nothing is reported that does not occur.
+looked up in it. To spare most lookups, a smaller table of half windows is asked
+first, at every seventh word. Only whole equal windows are reported.
 """
 
 from __future__ import annotations
@@ -35,9 +35,25 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW, text: str = "te
     windows = sized.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)))
     return (windows.withColumn("part", F.slice("words", F.col("at"), F.col("width")))
             .groupBy(F.array_join("part", " ").alias("window"), "width")
-            .agg(F.collect_set("item").alias("items"), F.first(F.lower(F.element_at("part", 1))).alias("w1"),
-                 F.first(F.lower(F.element_at("part", (F.col("width") / 2).cast("int") + 1))).alias("w2"),
-                 F.first(F.lower(F.element_at("part", -1))).alias("w3")))
+            .agg(F.collect_set("item").alias("items")))
+
+
+def _seeded(read: DataFrame, windows: DataFrame, width: int, small: bool) -> DataFrame:
+    """Document windows (``start``, ``window``) that share a seed with a benchmark window.
+
+    A seed is a stretch of half a window. Each window holds exactly one seed that
+    starts at a multiple of the seed's length, so only those are looked up.
+    """
+    seed = (width + 1) // 2
+    ends = lambda words, at: [F.lower(F.get(words, at + k)).alias(f"w{i}") for i, k in enumerate((0, seed // 2, seed - 1))]
+    parts = windows.select(F.split("window", " ").alias("words"), F.explode(F.sequence(F.lit(0), F.lit(width - seed))).alias("at"))
+    seeds = parts.select(*ends("words", F.col("at"))).distinct()
+    placed = read.where(F.size("words") >= width).withColumn(
+        "at", F.explode(F.sequence(F.lit(0), F.size("words") - seed, F.lit(seed))))
+    met = placed.select("*", *ends("words", F.col("at"))).join(F.broadcast(seeds) if small else seeds, ["w0", "w1", "w2"], "left_semi")
+    around = F.sequence(F.greatest(F.lit(0), F.col("at") - seed + 1), F.least("at", F.size("words") - width))
+    return (met.where(F.col("at") - seed + 1 <= F.size("words") - width).withColumn("start", F.explode(around))
+            .select("doc_id", "text_hash", "start", ascii_lower(F.array_join(F.slice("words", F.col("start") + 1, width), " ")).alias("window")))
 
 
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, text: str = "text",
@@ -51,21 +67,15 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     """
     windows = cut_lineage(benchmark_windows(benchmark, width, item_text, item_id))
     facts = windows.agg(F.collect_set("width").alias("widths"),
-                        F.sum(F.octet_length("window") * 2 + F.size("items") * 24 + 100).alias("bytes")).first()
-    if (facts.bytes or 0) <= BROADCAST_BYTES:
-        windows = F.broadcast(windows)
+                        F.sum(F.octet_length("window") * 8 + F.size("items") * 24 + 100).alias("bytes")).first()
+    small = (facts.bytes or 0) <= BROADCAST_BYTES
+    windows = F.broadcast(windows) if small else windows
     read = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(text).alias("words"))
     found = None
     for n in sorted(facts.widths) or [width]:  # one width, and one more for each length of shorter items
-        end = F.greatest(F.size("words"), F.lit(1))
-        starts = F.arrays_zip(F.col("words").alias("a"), F.slice("words", n // 2 + 1, end).alias("b"),
-                              F.slice("words", n, end).alias("c"))
-        placed = read.select("doc_id", "text_hash", "words", F.posexplode(starts).alias("at", "w"))
-        same = ascii_lower(F.array_join(F.slice("words", F.col("at") + 1, n), " ")) == F.col("window")
-        hits = placed.join(windows.where(F.col("width") == n),
-                           (F.lower("w.a") == F.col("w1")) & (F.lower("w.b") == F.col("w2"))
-                           & (F.lower("w.c") == F.col("w3")) & same)
-        hits = hits.select("doc_id", "text_hash", F.struct(F.col("at").alias("start"), (F.col("at") + n).alias("end")).alias("span"), "items")
+        own = windows.where(F.col("width") == n)
+        hits = _seeded(read, own, n, small).join(own, "window").select(
+            "doc_id", "text_hash", F.struct("start", (F.col("start") + n).alias("end")).alias("span"), "items")
         found = hits if found is None else found.union(hits)
     return found.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set("span")).alias("spans"),
