@@ -33,8 +33,8 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A character that every match holds; texts without it are not searched.
-NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+# What every match holds; texts without it are not searched.
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 LOOSE = {
     "email": r"(?i)\b[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]{1,63}){1,4}",
     "phone": r"(?<![0-9+.()-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-]|\x20[0-9])",
@@ -100,8 +100,7 @@ def _search(text: Column) -> Column:
     for kind in KINDS:
         valid = VALID[kind]
         spans = F.filter(_matches(text, STRICT[kind], kind, True), lambda s: valid(s["found"]))
-        has = text.contains(NEEDS[kind]) if NEEDS[kind] else text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}")
-        parts.append(F.when(has, spans).otherwise(none))
+        parts.append(F.when(text.rlike(NEEDS[kind]), spans).otherwise(none))
     strict = F.concat(*parts)
     loose = F.concat(*[F.when(text.rlike(LOOSE_NEEDS[k]), _matches(text, p, k, False)).otherwise(none) for k, p in LOOSE.items()])
     return F.struct(strict.alias("strict"), loose.alias("loose"))
