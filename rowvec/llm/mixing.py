@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowvec.llm.common import free_names
+from rowvec.session import cut_lineage
 
 SALTS = 256
 CLASSES_PER_DOUBLING = 8
@@ -80,8 +81,9 @@ def mix_sources(
         .withColumn(tied, F.xxhash64(F.lit(seed), F.col(tie)))
         .withColumn(salt, F.pmod(F.col(tied), F.lit(SALTS)).cast("int"))
     )
-    blocks = (sized.groupBy(F.col(key).alias("key"), F.col(cls).alias("cls"), F.col(salt).alias("salt"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(words).alias("words")))
+    # Written once, as several sums build on it and texts are slow to measure.
+    blocks = cut_lineage(sized.groupBy(F.col(key).alias("key"), F.col(cls).alias("cls"), F.col(salt).alias("salt"))
+                         .agg(F.count(F.lit(1)).alias("n"), F.sum(words).alias("words")))
     classes = blocks.groupBy("key", "cls").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
     before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     targets = source_targets(classes.groupBy("key").agg(F.sum("words").alias("total")), weights, share, max_repeats)
