@@ -32,7 +32,7 @@ BLOCK_ROWS = 4096
 TILE_QUERIES = 4096
 
 
-def collide(block: np.ndarray, queries: np.ndarray, k: int, top: float, seed: int) -> Iterator[np.ndarray]:
+def collide(block: np.ndarray, queries: np.ndarray, k: int, top: float, seed: int) -> list[np.ndarray]:
     """For each query, positions in ``block`` of the vectors that collide with it often enough.
 
     ``top`` is the greatest length of any vector; blocks must hold distinct vectors.
@@ -43,31 +43,28 @@ def collide(block: np.ndarray, queries: np.ndarray, k: int, top: float, seed: in
                           axis=1)[:, :PROJECTIONS]
     scaled = block / top
     rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-    values = np.column_stack([scaled, rest]) @ axes
-    order = np.argsort(values, axis=0).T.astype(np.int32)
-    arrays = np.take_along_axis(values.T, order, axis=1)
-    centres = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ axes[:-1]
+    values = (np.column_stack([scaled, rest]) @ axes).T
+    order = np.argsort(values, axis=1)
+    arrays = np.take_along_axis(values, order, axis=1)
+    place = np.empty(order.shape, dtype=np.uint16 if n < 1 << 16 else np.uint32)  # of each vector in each array
+    np.put_along_axis(place, order, np.arange(n, dtype=place.dtype)[None, :], axis=1)
+    centres = ((queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ axes[:-1]).T
     enough = min(n, max(8 * k, int(np.ceil(VERIFIED * n))))
     need = int(np.ceil(THRESHOLD * PROJECTIONS))
-    for centre in centres:
-        hits, half = np.zeros(n, dtype=np.int64), FIRST_WINDOW
-        spans = [(0, 0)] * PROJECTIONS
-        first = True
-        while True:
-            added = []
-            for i in range(PROJECTIONS):
-                lo, hi = np.searchsorted(arrays[i], (centre[i] - half, centre[i] + half))
-                if first:
-                    added.append(order[i, lo:hi])
-                else:
-                    added += [order[i, lo:spans[i][0]], order[i, spans[i][1]:hi]]
-                spans[i] = lo, hi
-            hits += np.bincount(np.concatenate(added), minlength=n)
-            found = np.flatnonzero(hits >= need)
-            if len(found) >= enough:
-                break
-            half, first = half * WIDEN, False
-        yield found
+    found: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(queries)
+    open_queries, half = np.arange(len(queries)), FIRST_WINDOW
+    while len(open_queries):
+        ends = [np.stack([np.searchsorted(a, c[open_queries] + d) for a, c in zip(arrays, centres)], axis=1).astype(place.dtype)
+                for d in (-half, half)]
+        still = []
+        for q, lo, hi in zip(open_queries, *ends):
+            # Unsigned places left of the window wrap around and fall outside it too.
+            inside = (place - lo[:, None]) < (hi - lo)[:, None]
+            found[q] = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= need)
+            if len(found[q]) < enough:
+                still.append(q)
+        open_queries, half = np.array(still, dtype=np.int64), half * WIDEN
+    return found
 
 
 def search(rows: pd.DataFrame, queries: pd.DataFrame, k: int, top: float, seed: int) -> pd.DataFrame:
@@ -84,14 +81,14 @@ def search(rows: pd.DataFrame, queries: pd.DataFrame, k: int, top: float, seed:
     for query_id, vector, found in zip(queries["id"], wanted, collide(distinct, wanted, k, top, seed)):
         scores = distinct[found] @ vector
         if len(found) > k + 1:
-            # One more than k, as the query itself may be among them; ties with the last stay.
-            found = found[scores >= np.partition(scores, -k - 1)[-k - 1]]
+            # One more than k, as the query itself may be among them; near ties with the last stay.
+            found = found[scores >= np.partition(scores, -k - 1)[-k - 1] - 1e-9 * top]
         near = np.concatenate([by_vector[starts[f]: min(starts[f + 1], starts[f] + k + 1)] for f in found])
         near = near[ids[near] != query_id]
         scores = np.array([np.dot(all_vectors[i], vector) for i in near])
         best = np.lexsort((ids[near], -scores))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(out)
+        out.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
