@@ -161,7 +161,8 @@ class BatchEncoder(Encoder):
     batch_size: int = 64
 
     def cache_key(self) -> str:
-        return f"{type(self).__module__}.{type(self).__qualname__}:{id(type(self))}"
+        """Identifies the loaded model: the class and everything the encoder was built with."""
+        return f"{type(self).__module__}.{type(self).__qualname__}:{id(type(self))}:{sorted(vars(self).items())!r}"
 
     def load(self) -> object:
         return None
@@ -225,23 +226,26 @@ class SentenceModelEncoder(BatchEncoder):
 
     ``model_dir`` must hold ``model.onnx`` and ``tokenizer.json`` and be
     readable from every executor (shared storage or shipped with the job).
-    Texts are cut to ``max_tokens`` word pieces, token embeddings are
-    mean-pooled over the attention mask and normalised to unit length, as the
-    sentence-transformers pipeline of all-MiniLM-L6-v2 does.
+    Instead, ``files`` may hold the content of both, which travels with the job.
+    Texts are read in windows of ``max_tokens`` word pieces. The vectors of all
+    pieces are averaged over the windows and the mean is brought to unit length,
+    as the sentence-transformers pipeline of all-MiniLM-L6-v2 does for one window.
     """
 
     name = "sentence-model"
 
-    def __init__(self, model_dir: str, width: int = 384, max_tokens: int = 256,
-                 batch_size: int = 32, threads: int = 1):
+    def __init__(self, model_dir: str | None = None, width: int = 384, max_tokens: int = 256,
+                 batch_size: int = 32, threads: int = 1, files: dict[str, bytes] | None = None):
         self.model_dir = model_dir
+        self.files = files
         self.width = width
         self.max_tokens = max_tokens
         self.batch_size = batch_size
         self.threads = threads
 
     def cache_key(self) -> str:
-        return f"sentence-model:{self.model_dir}:{self.max_tokens}"
+        digests = {name: hashlib.sha256(data).hexdigest() for name, data in (self.files or {}).items()}
+        return f"sentence-model:{self.model_dir}:{digests}:{self.width}:{self.max_tokens}:{self.threads}"
 
     def load(self) -> object:
         import os
@@ -249,19 +253,36 @@ class SentenceModelEncoder(BatchEncoder):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
+        if self.files:
+            tokenizer = Tokenizer.from_str(self.files["tokenizer.json"].decode("utf-8"))
+            model: str | bytes = self.files["model.onnx"]
+        else:
+            tokenizer = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
+            model = os.path.join(self.model_dir, "model.onnx")
         tokenizer.enable_truncation(self.max_tokens)
         tokenizer.enable_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = self.threads
         session = onnxruntime.InferenceSession(
-            os.path.join(self.model_dir, "model.onnx"), options,
+            model, options,
             providers=["CPUExecutionProvider"])
         return tokenizer, session
 
     def encode_batch(self, model: object, texts: Sequence[str]) -> np.ndarray:
         tokenizer, session = model
-        encodings = tokenizer.encode_batch(list(texts))
+        sums, pieces = np.zeros((len(texts), self.width)), np.zeros((len(texts), 1))
+        windows = [(i, w) for i, e in enumerate(tokenizer.encode_batch(list(texts))) for w in (e, *e.overflowing)]
+        for at in range(0, len(windows), self.batch_size):
+            rows, part = zip(*windows[at: at + self.batch_size])
+            total, count = self._pool(session, part)
+            np.add.at(sums, list(rows), total)
+            np.add.at(pieces, list(rows), count)
+        mean = sums / np.clip(pieces, 1, None)
+        return mean / np.clip(np.linalg.norm(mean, axis=1, keepdims=True), 1e-12, None)
+
+    @staticmethod
+    def _pool(session: object, encodings: Sequence) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the piece vectors, and number of pieces, of each window."""
         ids = np.array([e.ids for e in encodings], dtype=np.int64)
         mask = np.array([e.attention_mask for e in encodings], dtype=np.int64)
         feeds = {"input_ids": ids, "attention_mask": mask}
@@ -270,6 +291,4 @@ class SentenceModelEncoder(BatchEncoder):
             feeds["token_type_ids"] = np.zeros_like(ids)
         hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
         weights = mask[:, :, None].astype(hidden.dtype)
-        pooled = (hidden * weights).sum(axis=1) / np.clip(weights.sum(axis=1), 1e-9, None)
-        norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-        return pooled / np.clip(norms, 1e-12, None)
+        return (hidden * weights).sum(axis=1), weights.sum(axis=1)

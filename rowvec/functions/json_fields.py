@@ -14,20 +14,22 @@ from pyspark.sql import types as T
 
 from rowvec import schemas
 
-# Standard JSON only: no single-quoted strings or other lenient extensions.
-STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
+# Standard JSON only: no single-quoted strings, NaN or other lenient extensions.
+STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"}
 # Writing keeps null fields as JSON null instead of dropping them.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
 def object_fields(text: Column) -> Column:
     """``map<string,string>`` of a JSON object's top-level fields, null unless an object.
 
-    Nested values come back as their compact JSON text.
+    Nested values come back as their compact JSON text. The text is read as the one
+    element of an array, since a parser for a single value ignores what follows it.
     """
-    return F.from_json(text, _ANY_OBJECT, STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, STRICT)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def is_object(text: Column) -> Column:

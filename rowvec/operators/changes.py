@@ -13,6 +13,8 @@ for free because they share the winning position.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +111,9 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def state_as_of(snapshot: DataFrame, changes: DataFrame, as_of) -> DataFrame:
-    """Holder state applying only events committed at or before ``as_of``."""
+    """Holder state applying only events committed at or before ``as_of`` (UTC unless it has a zone)."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return apply_changes(snapshot, changes.where(F.col("commit_ts") <= F.lit(as_of)))
 
 

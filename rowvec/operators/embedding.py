@@ -46,17 +46,15 @@ def processing_time() -> Column:
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread a batch input over the cluster before a Python stage.
 
-    Large inputs already arrive in many splits and are left alone (no
-    shuffle); an input read as fewer partitions than the cluster's default
-    parallelism is redistributed round-robin so every core encodes.
+    An input read from fewer files than the cluster has cores is redistributed
+    round-robin so every core encodes. Larger inputs, and frames that are not
+    plain files, are left alone. Only file names are looked at, so no job runs.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(target) if 0 < len(df.inputFiles()) < target else df
 
 
 def embed(

@@ -42,21 +42,20 @@ def unwind(df: DataFrame, array_col: str, element: T.StructType) -> DataFrame:
 
 
 def latest_by(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the one with the largest ``order`` (partial aggregate, skew-safe)."""
+    """One row per ``key``: the one with the largest ``order`` (partial aggregate, skew-safe).
+
+    Rows without a key are no versions of each other, so each stays.
+    """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(
+    picked = df.groupBy(key, F.when(F.col(key).isNull(), F.col(order)).alias("_own")).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_r"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_r.{c}") for c in df.columns])
 
 
 def nested_holders(embedded: DataFrame) -> DataFrame:
-    """Embedded holders keyed by nationalid, with _id as text and typed JSON columns.
-
-    Among rows sharing a nationalid the one with the largest numeric _id wins.
-    """
-    latest = latest_by(embedded, "nationalid", "_id")
+    """Embedded holders, one per nationalid, with _id as text and typed JSON columns."""
     out = []
-    for c in latest.columns:
+    for c in embedded.columns:
         if c == "_id":
             out.append(F.col("_id").cast("string").alias("_id"))
         elif c == "address":
@@ -65,17 +64,16 @@ def nested_holders(embedded: DataFrame) -> DataFrame:
             out.append(jf.parse_accounts(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return latest.select(*out)
+    return embedded.select(*out)
 
 
 def nested_transactions(embedded: DataFrame) -> DataFrame:
-    """Embedded transactions keyed by eventid (largest _id wins), typed accounts and amounts.
+    """Embedded transactions, one per eventid, with typed accounts and amounts.
 
     ``amount`` is replaced by ``amounts``, placed after ``usercode``.
     """
-    latest = latest_by(embedded, "eventid", "_id")
     out = []
-    for c in latest.columns:
+    for c in embedded.columns:
         if c == "_id":
             out.append(F.col("_id").cast("string").alias("_id"))
         elif c in ("accountholderaccount", "counterpartyaccount"):
@@ -87,7 +85,7 @@ def nested_transactions(embedded: DataFrame) -> DataFrame:
             out.append(F.col(c))
         else:
             out.append(F.col(c))
-    return latest.select(*out)
+    return embedded.select(*out)
 
 
 def flatten(df: DataFrame) -> DataFrame:

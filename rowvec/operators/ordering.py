@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowvec.session import cut_lineage
+
 BLOCK = "_block"
 
 
@@ -20,10 +22,11 @@ def with_blocks(df: DataFrame, order: Sequence[Column], blocks: int | None = Non
     """Range-partition by ``order`` and tag each row with its block number.
 
     Block numbers increase with the order, so block ``b`` holds only rows that
-    sort before every row of block ``b + 1``.
+    sort before every row of block ``b + 1``. The tagged rows are written once:
+    range boundaries come from a sample, so a second evaluation could draw others.
     """
     spread = df.repartitionByRange(blocks, *order) if blocks else df.repartitionByRange(*order)
-    return spread.withColumn(BLOCK, F.spark_partition_id())
+    return cut_lineage(spread.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def _earlier_blocks() -> Window:

@@ -11,19 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowvec.functions import json_fields as jf
-from rowvec.operators.payments import checked_broadcast
 from rowvec.operators.quality import one_row_per_event
-from rowvec.session import cut_lineage
-
-# Counts at or below this are computed exactly; above it a HyperLogLog++ sketch
-# with 1% relative standard deviation is used.
-EXACT_DISTINCT_LIMIT = 10_000
-SKETCH_RSD = 0.01
+from rowvec.operators.components import connected_components
 
 
 def holder_totals(legs: DataFrame) -> DataFrame:
     """Per holder national ID: count and base-currency sum of outbound and inbound rows."""
-    events = one_row_per_event(legs).where(F.col("accountholdernationalid").isNotNull())
+    needed = legs.select("eventid", "_id", "direction", "accountholdernationalid", "amount")
+    events = one_row_per_event(needed).where(F.col("accountholdernationalid").isNotNull())
     base = jf.parse_amount(F.col("amount"))["baseValue"]
     out = F.col("direction") == "outbound"
     inb = F.col("direction") == "inbound"
@@ -36,27 +31,14 @@ def holder_totals(legs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counterparties(legs: DataFrame, exact_limit: int = EXACT_DISTINCT_LIMIT,
-                            rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per holder: number of distinct counterparties, exact when small, sketched when large.
+def distinct_counterparties(legs: DataFrame) -> DataFrame:
+    """Per holder: number of distinct counterparties, 0 where none is known.
 
-    One pass builds a HyperLogLog++ sketch per holder (constant-size partial
-    aggregates). Holders whose estimate is at most ``exact_limit`` are then
-    counted exactly from their distinct pairs; the rows of large holders are
-    removed before that shuffle, so a hot holder's pairs never move as a group.
+    Pairs are made distinct first, so the rows of a busy holder are spread by pair.
     """
     pairs = legs.select(F.col("accountholdernationalid").alias("nationalid"),
                         F.col("counterpartynationalid").alias("cp")).where(F.col("nationalid").isNotNull())
-    estimates = cut_lineage(pairs.groupBy("nationalid").agg(
-        F.approx_count_distinct("cp", rsd).alias("estimate")))
-    large = estimates.where(F.col("estimate") > exact_limit).select("nationalid")
-    small_pairs = pairs.where(F.col("cp").isNotNull()).join(checked_broadcast(large), "nationalid", "left_anti")
-    exact = small_pairs.distinct().groupBy("nationalid").agg(F.count(F.lit(1)).alias("exact"))
-    joined = estimates.join(exact, "nationalid", "left")
-    return joined.select(
-        "nationalid",
-        F.when(F.col("estimate") > exact_limit, F.col("estimate"))
-        .otherwise(F.coalesce(F.col("exact"), F.lit(0))).cast("long").alias("counterparties"))
+    return pairs.distinct().groupBy("nationalid").agg(F.count("cp").alias("counterparties"))
 
 
 def amount_quantiles(legs: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -66,7 +48,7 @@ def amount_quantiles(legs: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9,
     Uses outbound rows, one per event ID. The Greenwald-Khanna sketches of
     ``percentile_approx`` merge map-side, so a dominant currency is fine.
     """
-    events = one_row_per_event(legs.where(F.col("direction") == "outbound"))
+    events = one_row_per_event(legs.where(F.col("direction") == "outbound").select("eventid", "_id", "amount"))
     amount = jf.parse_amount(F.col("amount"))
     values = events.select(amount["currency"].alias("currency"),
                            amount["value"].cast("double").alias("value"))
@@ -79,38 +61,10 @@ def amount_quantiles(legs: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9,
         F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))))
 
 
-def party_edges(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, undirected edges) of the graph of national IDs paying each other."""
+def party_components(legs: DataFrame) -> DataFrame:
+    """(id, label): every national ID with the smallest ID that payments connect it to."""
     a, b = F.col("accountholdernationalid"), F.col("counterpartynationalid")
     nodes = (legs.select(a.alias("id")).union(legs.select(b.alias("id")))
              .where(F.col("id").isNotNull()).distinct())
-    both = legs.where(a.isNotNull() & b.isNotNull() & (a != b))
-    edges = (both.select(a.alias("src"), b.alias("dst"))
-             .union(both.select(b.alias("src"), a.alias("dst"))).distinct())
-    return nodes, edges
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest ID of its connected component.
-
-    Min-label propagation over the edges plus pointer jumping (a node adopts
-    its label's label), iterated until no label changes. Each round is a few
-    joins and partial aggregations; labels are checkpointed every round so the
-    lineage stays short.
-    """
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("offer"))
-        step = labels.join(offered.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        jumped = step.join(
-            step.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    linked = connected_components(legs.select(a, b), "accountholdernationalid", "counterpartynationalid")
+    return nodes.join(linked, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("label"))

@@ -16,9 +16,6 @@ from rowvec import schemas
 from rowvec.functions import json_fields as jf
 from rowvec.operators import ordering
 
-# Small lookup tables (the bank directory) are broadcast only below this size.
-BROADCAST_ROW_LIMIT = 100_000
-
 # Constant values of every leg produced from a payment instruction.
 LEG_CONSTANTS = {
     "localinstrument": "42",
@@ -35,11 +32,6 @@ PAYER_ID_CODE = "RTC10"
 PAYEE_ID_CODE = "RTC30"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after counting the rows; larger tables join by shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Requests with redelivered copies removed (copies share ``request_id``)."""
     return requests.dropDuplicates(["request_id"])
@@ -105,7 +97,7 @@ def bank_names(banks: DataFrame) -> DataFrame:
 
 def enrich_bank_names(accounts: DataFrame, banks: DataFrame) -> DataFrame:
     """Adds ``bank_name`` by exact bank code; the lookup never repeats a row."""
-    names = checked_broadcast(bank_names(banks))
+    names = bank_names(banks)
     return accounts.join(names, accounts["tenantId"] == names["tenantid"], "left").drop(names["tenantid"])
 
 
@@ -115,11 +107,9 @@ def bank_intervals(banks: DataFrame) -> DataFrame:
     The window runs over the bank directory only, a small fixed-size table.
     """
     w = Window.orderBy("memberno").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(F.lit(1))
     return (banks.select("memberno", "tenantid", "weight")
             .withColumn("hi", F.sum("weight").over(w))
-            .withColumn("lo", F.col("hi") - F.col("weight"))
-            .withColumn("total", F.sum("weight").over(total.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+            .withColumn("lo", F.col("hi") - F.col("weight")))
 
 
 def md5_prefix_int(value: Column) -> Column:
@@ -130,19 +120,17 @@ def md5_prefix_int(value: Column) -> Column:
 def weighted_assign(requests: DataFrame, banks: DataFrame) -> DataFrame:
     """Assigns each distinct request a bank in proportion to the directory weights.
 
-    A repeatable hash of the request picks a slot in [0, W); the bank whose
-    interval holds the slot wins. The interval table is broadcast after a
-    size check and joined by range.
+    A repeatable hash of the request picks a slot in [0, W), where W is the
+    total weight. Each bank owns as many slots as it weighs, so the lookup is
+    an equi-join on the slot.
     """
-    intervals = checked_broadcast(bank_intervals(banks))
-    slots = (requests.select("request_id").distinct()
-             .withColumn("_h", md5_prefix_int(F.col("request_id"))))
-    joined = slots.join(
-        intervals,
-        (F.pmod(slots["_h"], intervals["total"]) >= intervals["lo"])
-        & (F.pmod(slots["_h"], intervals["total"]) < intervals["hi"]),
-        "inner")
-    return joined.select("request_id", "memberno", "tenantid")
+    intervals = bank_intervals(banks)
+    total = banks.agg(F.sum("weight")).first()[0]
+    slots = intervals.where("hi > lo").select(
+        "memberno", "tenantid", F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("slot"))
+    hashed = requests.select("request_id").distinct().withColumn(
+        "slot", F.pmod(md5_prefix_int(F.col("request_id")), F.lit(total or 1)))
+    return hashed.join(slots, "slot").select("request_id", "memberno", "tenantid")
 
 
 def fx_value(base_value: Column, roe: Column) -> Column:

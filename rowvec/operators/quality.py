@@ -20,6 +20,34 @@ from rowvec.operators.messages import shared_keys
 WATERMARK_MICROS = 15 * 1_000_000
 
 
+def holder_violations(holders: DataFrame) -> DataFrame:
+    """``(_id, violation)`` for required fields, declared lengths and repeated ``_id`` values."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.HOLDER_REQUIRED]
+    checks += [F.when(F.length(F.col(c)) > n, F.lit(f"length:{c}")) for c, n in schemas.HOLDER_LENGTHS.items()]
+    per_row = holders.select("_id", F.explode(F.array_compact(F.array(*checks))).alias("violation"))
+    repeated = holders.where(F.col("_id").isNotNull()).groupBy("_id").count().where("count > 1")
+    return per_row.distinct().unionByName(repeated.select("_id", F.lit("duplicate:_id").alias("violation")))
+
+
+def settlement_positions(legs: DataFrame) -> DataFrame:
+    """What each bank pays and receives per settlement date, clearing system and base currency.
+
+    Outbound rows count once per event. Sums are combined before the shuffle, and
+    both sides of a payment come from one row, so the net adds up to zero.
+    """
+    keys = ["settlementdate", "settlementclearingsystemcode"]
+    events = one_row_per_event(legs.where(F.col("direction") == "outbound").select("eventid", "_id", *keys, "fromid", "toid", "amount"))
+    amount = jf.parse_amount(F.col("amount"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    value = F.coalesce(amount["baseValue"], zero)
+    side = lambda bank, paid, received: F.struct(F.col(bank).alias("bank"), paid.alias("paid"), received.alias("received"))
+    moved = events.select(*keys, amount["baseCurrency"].alias("base_currency"),
+                          F.inline(F.array(side("fromid", value, zero), side("toid", zero, value))))
+    sums = moved.where(F.col("bank").isNotNull()).groupBy(*keys, "base_currency", "bank").agg(
+        F.sum("paid").cast("decimal(28,2)").alias("paid"), F.sum("received").cast("decimal(28,2)").alias("received"))
+    return sums.withColumn("net", (F.col("received") - F.col("paid")).cast("decimal(28,2)"))
+
+
 def transaction_violations(legs: DataFrame) -> DataFrame:
     """``(_id, violation)`` for required fields, declared lengths and repeated keys."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.TRANSACTION_REQUIRED]
@@ -89,7 +117,7 @@ def _mirrors(o: Column, i: Column) -> Column:
 
 def leg_mirror_check(legs: DataFrame) -> DataFrame:
     """Per transaction: rows by direction, and whether the inbound row mirrors the outbound one."""
-    events = one_row_per_event(legs)
+    events = one_row_per_event(legs.select("eventid", "_id", "transactionid", "direction", *_MIRROR_FIELDS))
     party = F.struct(*[F.col(c) for c in _MIRROR_FIELDS])
     is_out = F.col("direction") == "outbound"
     is_in = F.col("direction") == "inbound"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowvec import schemas
+from rowvec.functions import json_fields as jf
 from rowvec.functions.encoders import Encoder
 from rowvec.operators import changes as ch
 from rowvec.operators import embedding
@@ -40,7 +42,8 @@ def parse_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nested_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed address and accounts written back as compact JSON, nulls kept."""
     holders = tables.load(spark, tables_dir, "accountholders")
-    parsed = nested.holder_address(holders).join(nested.holder_accounts(holders), "_id")
+    parsed = holders.select("_id", jf.parse_address(F.col("address")).alias("address"),
+                            jf.parse_accounts(F.col("accounts")).alias("accounts"))
     return nested.structs_to_json(parsed, {"address": "address_json", "accounts": "accounts_json"})
 
 
@@ -60,7 +63,8 @@ def _embedded_current_holders(spark: SparkSession, tables_dir: str,
                               encoder: Encoder | None) -> DataFrame:
     snapshot = tables.load(spark, tables_dir, "accountholders")
     changes = tables.load(spark, tables_dir, "holder_changes")
-    return embedding.embed_holders(ch.apply_changes(snapshot, changes), encoder)
+    # One row per national ID is chosen first, so vectors are neither made nor moved in vain.
+    return embedding.embed_holders(nested.latest_by(ch.apply_changes(snapshot, changes), "nationalid", "_id"), encoder)
 
 
 def nested_holder_table(spark: SparkSession, tables_dir: str,
@@ -79,7 +83,8 @@ def nested_holder_table(spark: SparkSession, tables_dir: str,
 def nested_transaction_table(spark: SparkSession, tables_dir: str,
                              encoder: Encoder | None = None) -> DataFrame:
     """Embedded transactions keyed by eventid, typed party accounts and amounts."""
-    embedded = embedding.embed_transactions(tables.load(spark, tables_dir, "payment_legs"), encoder)
+    legs = nested.latest_by(tables.load(spark, tables_dir, "payment_legs"), "eventid", "_id")
+    embedded = embedding.embed_transactions(legs, encoder)
     rows = nested.nested_transactions(embedded)
     return tables.save_table(rows, NESTED_TRANSACTIONS, cluster_by="eventid")
 

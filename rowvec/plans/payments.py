@@ -12,6 +12,7 @@ from rowvec.operators import payments as pay
 from rowvec.plans import nested_tables
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
+from rowvec.streaming.keyed_log import KeyedLog
 
 
 def _requests_and_holders(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,16 +113,42 @@ def payment_legs_from_requests(spark: SparkSession, tables_dir: str) -> DataFram
     return appended.select(*schemas.LEG_COLUMNS)
 
 
-def payments_embedded(spark: SparkSession, tables_dir: str,
-                      encoder: Encoder | None = None) -> DataFrame:
-    """Both legs of every payable request, appended, embedded and upserted by _id.
+def upsert_embedded_legs(spark: SparkSession, tables_dir: str, table: KeyedLog,
+                         encoder: Encoder | None = None) -> DataFrame:
+    """Build and embed the legs of every payable request and upsert them by ``_id``.
 
-    The embedded legs are merged into a keyed table: rows already present
-    under the same ``_id`` are replaced, others are added.
+    Keys follow from the requests and the transaction table alone, so running the job
+    again over the same requests replaces its rows. Returns the legs of this run.
     """
-    appended = spark.read.parquet(append_legs(spark, tables_dir))
-    embedded = embedding.embed_transactions(appended, encoder)
-    target = new_run_dir(spark, "transactions-embedded")
-    embedded.sortWithinPartitions("_id").write.mode("append").parquet(target)
-    current = spark.read.parquet(target)
-    return current.select(*schemas.LEG_COLUMNS, *schemas.EMBEDDING_COLUMNS)
+    legs = spark.read.parquet(append_legs(spark, tables_dir))
+    run = table.batches()
+    table.append(embedding.embed_transactions(legs, encoder)
+                 .withColumns({"_seq": F.lit(run).cast("long"), "_op": F.lit("u")}), "payments", run)
+    return legs
+
+
+def embedded_transactions(spark: SparkSession, location: str | None = None) -> KeyedLog:
+    """The keyed table of embedded transactions at ``location`` (a new one if left out)."""
+    return KeyedLog(spark, location or new_run_dir(spark, "transactions-embedded"), "_id", "_seq")
+
+
+def payments_embedded(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None,
+                      location: str | None = None) -> DataFrame:
+    """Both legs of every payable request, embedded and upserted by ``_id`` into a keyed table."""
+    table = embedded_transactions(spark, location)
+    upsert_embedded_legs(spark, tables_dir, table, encoder)
+    return table.current().select(*schemas.LEG_COLUMNS, *schemas.EMBEDDING_COLUMNS)
+
+
+def embedded_transaction_upsert(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None,
+                                location: str | None = None) -> DataFrame:
+    """The embedded transaction table after the legs of new requests were upserted, twice.
+
+    The second run stands for a repeated job: it replaces rows and adds none.
+    """
+    table = embedded_transactions(spark, location)
+    existing = embedding.embed_transactions(tables.load(spark, tables_dir, "payment_legs"), encoder)
+    table.append(existing.withColumns({"_seq": F.lit(-1).cast("long"), "_op": F.lit("r")}), "existing", 0)
+    for _ in range(2):
+        upsert_embedded_legs(spark, tables_dir, table, encoder)
+    return table.current().select(*[f.name for f in schemas.EMBEDDED_TRANSACTION.fields])

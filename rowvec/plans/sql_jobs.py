@@ -80,7 +80,9 @@ def insert_named_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql("DROP TABLE IF EXISTS exports.upper_names")
     spark.sql("CREATE TABLE exports.upper_names (id BIGINT, upper_name STRING, lastname STRING, "
               f"upper_firstname STRING, upper_lastname STRING) USING parquet LOCATION '{location}'")
-    _insert_upper_names(spark, tables_dir, "exports.upper_names")
+    _view(spark, tables_dir, "accountholders")
+    spark.sql("INSERT INTO exports.upper_names (id, lastname, upper_firstname, upper_lastname) "
+              "SELECT _id, lastname, upper(firstname), upper(lastname) FROM accountholders")
     return spark.table("exports.upper_names")
 
 

@@ -85,6 +85,7 @@ HOLDER_LENGTHS = {
     "nationalid": 16, "firstname": 100, "lastname": 100, "dob": 10, "gender": 10,
     "emailaddress": 100, "mobilephonenumber": 20,
 }
+HOLDER_REQUIRED = ["_id", "nationalid", "created_at"]
 TRANSACTION_LENGTHS = {
     "eventid": 36, "transactionid": 36, "eventtime": 30, "direction": 8, "eventtype": 10,
     "creationdate": 20, "accountholdernationalid": 16, "counterpartynationalid": 16,
@@ -131,6 +132,9 @@ HOLDER_IMAGE = T.StructType(
     [T.StructField(f.name, S if f.name == "created_at" else f.dataType) for f in HOLDER.fields]
 )
 
+# Declared schemas of the source tables, by table name.
+TABLES = {"accountholders": HOLDER, "payment_legs": TRANSACTION, "holder_changes": CHANGE_EVENT}
+
 # Profile fields, in text order, with their labels. Holders embed nine fields;
 # _id, nationalid and created_at never enter the text.
 HOLDER_PROFILE = [

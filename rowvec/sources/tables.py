@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowvec.schemas import TABLES
 from rowvec.session import join_path, new_run_dir
 
 
@@ -13,8 +14,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of the folder; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table of the folder, under its declared schema where it has one.
+
+    Dates are written as text in UTC by many jobs, so the session is set to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
