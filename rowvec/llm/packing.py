@@ -22,6 +22,9 @@ from rowvec.session import cut_lineage
 SMALL_CELLS = 8192  # cells for groups that are small against a shard
 LARGE_SHARE = 16  # a group above 1/16 of a shard is a cell of its own
 SALTS = 1024  # finest split of one group
+# How much bytes, tokens and rows weigh in the dot product. Where all three cannot be
+# level, as with many copies of a short text, rows give way.
+WEIGHTS = np.array([8.0, 8.0, 1.0])
 
 
 def place(cells: np.ndarray, shards: int) -> np.ndarray:
@@ -31,7 +34,7 @@ def place(cells: np.ndarray, shards: int) -> np.ndarray:
     residual = np.ones((shards, cells.shape[1]))
     out = np.zeros(len(cells), dtype=np.int64)
     for i in np.lexsort((np.arange(len(cells)), -sizes.max(axis=1))):
-        out[i] = int(np.argmax(residual @ sizes[i]))
+        out[i] = int(np.argmax(residual @ (WEIGHTS * sizes[i])))
         residual[out[i]] -= sizes[i]
     return out
 

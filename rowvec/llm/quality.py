@@ -48,6 +48,9 @@ def text_statistics(text: bytes | None) -> list[float]:
     ]
 
 
+WIDTH = len(text_statistics(b""))
+
+
 @dataclass
 class Discriminant:
     """Two normal classes: mean, inverse Cholesky factor and log weight of each."""
@@ -83,7 +86,7 @@ class Discriminant:
 
 
 def statistics_of(texts: pd.Series) -> np.ndarray:
-    return np.array([text_statistics(t) for t in texts], dtype=np.float64).reshape(len(texts), -1)
+    return np.array([text_statistics(t) for t in texts], dtype=np.float64).reshape(len(texts), WIDTH)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most_labelled: int = 50_000,
@@ -103,7 +106,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
 
     sample = (labelled_sample(docs, labels, label, most_labelled, text, doc_id)
               .select("label", described(F.col("text").cast("binary")).alias("x")).toPandas())
-    x = np.array(sample["x"].tolist(), dtype=np.float64).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), dtype=np.float64).reshape(len(sample), WIDTH)
     model = Discriminant.fit(x, sample["label"].to_numpy(dtype=np.int64))
 
     @F.pandas_udf("double")

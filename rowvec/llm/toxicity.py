@@ -37,6 +37,7 @@ LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 _EDGES = ".,;:?\"'()[]{}<>*#%&-_=~`/\\"
 _RUN = re.compile(r"(.)\1\1")
 _APART = re.compile(r"\w(?:[.\-_*~/]\w)+")
+CERTAINTY = 4
 CACHE = 200_000  # words whose weight a worker remembers
 
 
@@ -154,8 +155,8 @@ def _sketch(text: str) -> int:
 def toxic_traits(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
     """Weight of each telling trait, and the log-odds of the toxic share.
 
-    Near copies in the sample count once. A trait is kept if chance would
-    hardly make any of the tested ones as one-sided.
+    Near copies in the sample count once. A trait is kept if chance would make one
+    of all tested traits as one-sided in about one of ``e ** CERTAINTY`` samples.
     """
 
     @F.pandas_udf("long")
@@ -183,7 +184,7 @@ def toxic_traits(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float]
     share = k / (k + n)
     evidence = k * np.log(share / base) + n * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
     weight = np.log((k + 0.5) / (docs + 1)) - np.log((n + 0.5) / (clean_docs + 1))
-    kept = (share > 0.5) & (evidence > math.log(max(len(found), 2)))
+    kept = (share > 0.5) & (evidence > math.log(max(len(found), 2)) + CERTAINTY)
     return dict(zip(found["trait"][kept], weight[kept])), math.log(base / (1 - base))
 
 
