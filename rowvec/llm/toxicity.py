@@ -184,7 +184,13 @@ def toxic_traits(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float]
     share = k / (k + n)
     evidence = k * np.log(share / base) + n * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
     weight = np.log((k + 0.5) / (docs + 1)) - np.log((n + 0.5) / (clean_docs + 1))
-    kept = (share > 0.5) & (evidence > math.log(max(len(found), 2)) + CERTAINTY)
+    # A beginning must tell more than one word that has it, or it would accuse that word's neighbours.
+    leading: dict[str, float] = {}
+    for word, n_toxic in zip(found["trait"], k):
+        for beginning in [] if word.startswith("^") else traits(word)[1:]:
+            leading[beginning] = max(leading.get(beginning, 0.0), n_toxic)
+    own = k > 1.3 * found["trait"].map(leading).fillna(0.0).to_numpy(float)
+    kept = own & (share > 0.5) & (evidence > math.log(max(len(found), 2)) + CERTAINTY)
     return dict(zip(found["trait"][kept], weight[kept])), math.log(base / (1 - base))
 
 
