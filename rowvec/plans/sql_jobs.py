@@ -109,14 +109,9 @@ def csv_vector_export(spark: SparkSession, tables_dir: str, encoder: Encoder | N
     return files.read_csv(spark, path, schemas.EMBEDDED_HOLDER)
 
 
-def snapshot_scan(spark: SparkSession, tables_dir: str, chunk_size: int = 4096,
-                  fetch_size: int = 512) -> DataFrame:
-    """The whole holder table read as contiguous ``_id`` ranges of about ``chunk_size`` rows.
-
-    ``fetch_size`` applies to database sources (:func:`rowvec.sources.snapshot.scan_jdbc`).
-    """
-    holders = tables.load(spark, tables_dir, "accountholders")
-    return snapshot.scan_table(holders, "_id", chunk_size).select(*schemas.HOLDER_COLUMNS)
+def snapshot_scan(spark: SparkSession, tables_dir: str, chunks: int | None = None) -> DataFrame:
+    """The whole holder table read as contiguous ``_id`` ranges, each row once."""
+    return snapshot.scan_table(tables.load(spark, tables_dir, "accountholders"), "_id", chunks).select(*schemas.HOLDER_COLUMNS)
 
 
 def zero_vector_on_failure(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:

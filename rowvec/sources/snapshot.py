@@ -10,6 +10,7 @@ exactly one chunk.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,14 @@ def range_predicates(key: str, bounds: list[int]) -> list[str]:
     return preds
 
 
-def scan_table(df: DataFrame, key: str, chunk_size: int = 4096) -> DataFrame:
-    """Distributed table read as contiguous key-range partitions of about ``chunk_size`` rows.
+def scan_table(df: DataFrame, key: str, chunks: int | None = None) -> DataFrame:
+    """Read a table as contiguous key ranges, each a filter that reaches the files.
 
-    ``repartitionByRange`` samples the keys to place the borders, one
-    partition per chunk.
+    Files sorted by key are read once, a range each, without a shuffle. There are as
+    many ranges as the cluster runs tasks at once, unless ``chunks`` says otherwise.
     """
-    chunks = chunk_count(df.count(), chunk_size)
-    return df.repartitionByRange(chunks, F.col(key))
+    chunks = chunks or df.sparkSession.sparkContext.defaultParallelism
+    return reduce(DataFrame.union, [df.where(p) for p in range_predicates(key, key_bounds(df, key, chunks))])
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, key: str, chunk_size: int = 4096,

@@ -19,6 +19,7 @@ from rowvec.operators.components import connected_components
 from rowvec.plans import analytics, holder_changes, nested_tables, payments
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
+from rowvec.streaming import jobs
 
 
 @pytest.fixture
@@ -103,9 +104,44 @@ def test_second_upsert_replaces_rows(spark, small):
     current = table.current()
     assert sorted(r._id for r in current.select("_id").collect()) == once and len(once) == legs
     assert {r._seq for r in current.select("_seq").distinct().collect()} == {1}
-    compacted = table.compact(new_run_dir(spark, "compacted"))
     columns = ["_id", "eventid", "embedding_vector"]
-    assert sorted(map(str, compacted.select(columns).collect())) == sorted(map(str, current.select(columns).collect()))
+    before = sorted(map(str, current.select(columns).collect()))
+    for _ in range(2):
+        assert table.compact().count() == legs
+        assert sorted(map(str, table.current().select(columns).collect())) == before
+    payments.upsert_embedded_legs(spark, small, table)  # written after the compaction, so it counts
+    assert {r._seq for r in table.current().select("_seq").distinct().collect()} == {2}
+
+
+def split_table(spark, folder, name, target):
+    """The table's rows in four files, with some rows delivered again in the last."""
+    rows = tables.load(spark, folder, name)
+    for i, part in enumerate(rows.randomSplit([1.0] * 4, seed=3)):
+        part = part.union(rows.limit(20)) if i == 3 else part
+        part.coalesce(1).write.mode("append").parquet(target)
+    return target
+
+
+def test_streams_over_several_batches(spark, small):
+    root = new_run_dir(spark, "stream-test")
+    requests = split_table(spark, small, "payment_requests", f"{root}/requests")
+    jobs.payment_legs_stream(spark, requests, tables.load(spark, small, "accountholders"), f"{root}/legs", f"{root}/c1", max_files_per_trigger=1)
+    legs = spark.read.parquet(f"{root}/legs")
+    assert legs.select("batch").distinct().count() >= 4
+    keys = ["transactionid", "direction"]
+    want = payments.payment_ledger(spark, small).select(keys)
+    assert legs.count() == want.count() == legs.select("_id").distinct().count()
+    assert want.exceptAll(legs.select(keys)).count() == 0
+    messages = split_table(spark, small, "payment_messages", f"{root}/messages")
+    valid, _ = jobs.message_ingest_stream(spark, messages, f"{root}/out", f"{root}/c2", max_files_per_trigger=1)
+    got = spark.read.parquet(valid)
+    assert got.count() == got.select("eventid").distinct().count() > 0
+    changes = split_table(spark, small, "holder_changes", f"{root}/changes")
+    log = jobs.holder_embedding_stream(spark, f"{small}/accountholders.parquet", changes, f"{root}/log", f"{root}/c3", max_files_per_trigger=1)
+    state = holder_changes.apply_holder_changes(spark, small)
+    columns = schemas.HOLDER_COLUMNS
+    assert jobs.current_holders(log).select(columns).exceptAll(state.select(columns)).count() == 0
+    assert jobs.current_holders(log).count() == state.count()
 
 
 def test_upsert_keeps_existing_transactions(spark, small):
