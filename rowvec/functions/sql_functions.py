@@ -13,7 +13,9 @@ removes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+import decimal
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +80,12 @@ def register_embedding_functions(spark: SparkSession, encoder: enc.Encoder | Non
 
 
 def register_scalar_function(spark: SparkSession, name: str, fn: Callable,
-                             return_type: T.DataType | str = T.StringType()) -> None:
+                             return_type: T.DataType | str = T.StringType(),
+                             argument_types: Sequence[str] = ("STRING",)) -> None:
     """Make a Python scalar function callable from SQL as ``name`` (replacing any earlier one).
 
+    ``argument_types`` lists the SQL type of each argument; timestamps arrive in the
+    session's time zone. Queries built before a replacement keep the earlier function.
     The function runs over Arrow batches; it is registered under an internal
     name and exposed to SQL by ``CREATE OR REPLACE TEMPORARY FUNCTION``.
     """
@@ -88,8 +93,10 @@ def register_scalar_function(spark: SparkSession, name: str, fn: Callable,
     internal = f"{name}_py"
     spark.udf.register(internal, F.udf(fn, return_type, useArrow=True))
     type_sql = return_type if isinstance(return_type, str) else return_type.simpleString()
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) "
-              f"RETURNS {type_sql} RETURN {internal}(value)")
+    names = [f"a{i}" for i in range(len(argument_types))]
+    declared = ", ".join(f"{n} {t}" for n, t in zip(names, argument_types))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({declared}) "
+              f"RETURNS {type_sql} RETURN {internal}({', '.join(names)})")
 
 
 def drop_function(spark: SparkSession, name: str) -> None:
@@ -100,3 +107,25 @@ def drop_function(spark: SparkSession, name: str) -> None:
 def upper_case(value: str | None) -> str | None:
     """Upper-case by full Unicode rules (``ß`` gives ``SS``); None stays None."""
     return None if value is None else value.upper()
+
+
+def value_date(at: dt.datetime | None, days: int | None) -> dt.date | None:
+    """The date ``days`` after the day of ``at``."""
+    return None if at is None or days is None else at.date() + dt.timedelta(days=days)
+
+
+def converted(value: decimal.Decimal | None, rate: decimal.Decimal | None) -> decimal.Decimal | None:
+    """``value`` times ``rate``, rounded half up to two decimals."""
+    return _product(value, rate, decimal.ROUND_HALF_UP)
+
+
+def converted_cut(value: decimal.Decimal | None, rate: decimal.Decimal | None) -> decimal.Decimal | None:
+    """``value`` times ``rate``, cut to two decimals."""
+    return _product(value, rate, decimal.ROUND_DOWN)
+
+
+def _product(value: decimal.Decimal | None, rate: decimal.Decimal | None, rounding: str) -> decimal.Decimal | None:
+    if value is None or rate is None:
+        return None
+    exact = decimal.Context(prec=60)
+    return exact.multiply(value, rate).quantize(decimal.Decimal("0.01"), rounding=rounding, context=exact)

@@ -66,6 +66,21 @@ def sql_scalar_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise RuntimeError("upper_case still resolves after it was dropped")
 
 
+def sql_typed_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement date and converted value of each request, by user functions called from SQL.
+
+    ``converted`` is then replaced by a function that cuts instead of rounding, and called again.
+    """
+    tables.load(spark, tables_dir, "payment_requests").dropDuplicates(["request_id"]).createOrReplaceTempView("requests")
+    money = ("DECIMAL(18,2)", "DECIMAL(18,6)")
+    sqlf.register_scalar_function(spark, "value_date", sqlf.value_date, "date", ("TIMESTAMP", "INT"))
+    sqlf.register_scalar_function(spark, "converted", sqlf.converted, "decimal(18,2)", money)
+    cut_lineage(spark.sql("SELECT request_id, value_date(requested_at, settlement_days) AS settlement_date, "
+                          "converted(base_value, roe) AS value, base_value, roe FROM requests")).createOrReplaceTempView("rounded")
+    sqlf.register_scalar_function(spark, "converted", sqlf.converted_cut, "decimal(18,2)", money)
+    return spark.sql("SELECT request_id, settlement_date, value, converted(base_value, roe) AS value_cut FROM rounded")
+
+
 def _insert_upper_names(spark: SparkSession, tables_dir: str, target: str) -> None:
     _view(spark, tables_dir, "accountholders")
     sqlf.register_scalar_function(spark, "upper_case", sqlf.upper_case)

@@ -16,7 +16,7 @@ from rowvec.functions.encoders import SentenceModelEncoder
 from rowvec.operators import changes as ch
 from rowvec.operators import neighbours, quality
 from rowvec.operators.components import connected_components
-from rowvec.plans import analytics, holder_changes, nested_tables, payments
+from rowvec.plans import analytics, holder_changes, nested_tables, payments, sql_jobs
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
 from rowvec.streaming import jobs
@@ -192,3 +192,14 @@ def test_long_texts_are_encoded_whole(spark, small):
     alone = encoder.encode_batch(model, [other])
     assert np.allclose(np.linalg.norm(got, axis=1), 1) and np.allclose(got[2], alone[0], atol=1e-5)
     assert not np.allclose(got[1], got[2], atol=1e-4)  # words far behind the first window count
+
+
+def test_typed_functions_can_be_replaced(spark, small):
+    got = sql_jobs.sql_typed_functions(spark, small)
+    requests = tables.load(spark, small, "payment_requests").dropDuplicates(["request_id"])
+    product = (F.col("base_value") * F.col("roe")).cast("decimal(38,8)")
+    want = requests.select("request_id", F.date_add(F.to_date("requested_at"), F.col("settlement_days")).alias("settlement_date"),
+                           F.round(product, 2).cast("decimal(18,2)").alias("value"),
+                           (F.floor(product * 100) / 100).cast("decimal(18,2)").alias("value_cut"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert got.where("value <> value_cut").count() > 0
