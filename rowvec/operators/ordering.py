@@ -58,3 +58,19 @@ def previous_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     before = block_max.select(BLOCK, F.max("_bmax").over(_earlier_blocks()).alias("_before"))
     joined = within.join(F.broadcast(before), BLOCK)
     return joined.withColumn(name, F.greatest("_in", "_before")).drop(BLOCK, "_in", "_before")
+
+
+def running_max(df: DataFrame, key: str, order: Sequence[Column], value: str, name: str, own: bool = True) -> DataFrame:
+    """Adds the largest ``value`` so far among rows of the same ``key``, in ``order``.
+
+    The row itself counts unless ``own`` is false. A key with very many rows is spread
+    over several blocks: each takes over the last key, and its maximum, of those before.
+    """
+    blocked = with_blocks(df, [F.col(key), *order])
+    frame = Window.partitionBy(BLOCK, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    within = blocked.withColumn("_in", F.max(value).over(frame))
+    ends = blocked.groupBy(BLOCK).agg(F.max(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).alias("_end"))
+    before = ends.select(BLOCK, F.max("_end").over(_earlier_blocks()).alias("_before"))
+    carried = F.when(F.col("_before.k").eqNullSafe(F.col(key)), F.col("_before.v"))
+    return (within.join(F.broadcast(before), BLOCK)
+            .withColumn(name, F.greatest(F.col("_in"), carried)).drop(BLOCK, "_in", "_before"))

@@ -7,7 +7,9 @@ landing whole in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowvec.functions import json_fields as jf
@@ -68,3 +70,24 @@ def party_components(legs: DataFrame) -> DataFrame:
              .where(F.col("id").isNotNull()).distinct())
     linked = connected_components(legs.select(a, b), "accountholdernationalid", "counterpartynationalid")
     return nodes.join(linked, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("label"))
+
+
+def _cosine_to_rest(vector: Column, total: Column) -> Column:
+    """Cosine between ``vector`` and ``total`` without it; null where either is all zero."""
+    pairs = F.zip_with(vector, total, lambda v, t: F.struct(v.alias("v"), (t - v).alias("rest")))
+    start = F.struct(*[F.lit(0.0).alias(c) for c in ("dot", "own", "rest")])
+    add = lambda s, p: F.struct((s["dot"] + p["v"] * p["rest"]).alias("dot"), (s["own"] + p["v"] * p["v"]).alias("own"),
+                                (s["rest"] + p["rest"] * p["rest"]).alias("rest"))
+    cosine = lambda s: F.when((s["own"] > 0) & (s["rest"] > 0), s["dot"] / (F.sqrt(s["own"]) * F.sqrt(s["rest"])))
+    return F.aggregate(pairs, start, add, cosine)
+
+
+def similarity_to_rest(vectors: DataFrame, group: str, vector: str) -> DataFrame:
+    """Add ``others``, the other rows of the same ``group``, and ``similarity`` to the sum of their vectors.
+
+    Each task adds up its own rows first, so only one sum per group and task is shuffled.
+    """
+    sums = vectors.groupBy(group).agg((F.count(F.lit(1)) - 1).alias("others"),
+                                      vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)))).alias("_total"))
+    compared = F.when(F.col("others") > 0, _cosine_to_rest(F.col(vector), F.col("_total")))
+    return vectors.join(sums, group).withColumn("similarity", compared).drop("_total")

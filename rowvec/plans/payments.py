@@ -9,6 +9,7 @@ from rowvec import schemas
 from rowvec.functions.encoders import Encoder
 from rowvec.operators import embedding
 from rowvec.operators import payments as pay
+from rowvec.operators.holder_at_time import attach_holder_at_time
 from rowvec.plans import nested_tables
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
@@ -152,3 +153,8 @@ def embedded_transaction_upsert(spark: SparkSession, tables_dir: str, encoder: E
     for _ in range(2):
         upsert_embedded_legs(spark, tables_dir, table, encoder)
     return table.current().select(*[f.name for f in schemas.EMBEDDED_TRANSACTION.fields])
+
+
+def payment_holder_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction row with its holder's details as they stood when the row was created."""
+    return attach_holder_at_time(*[tables.load(spark, tables_dir, t) for t in ("payment_legs", "accountholders", "holder_changes")])

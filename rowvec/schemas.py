@@ -132,6 +132,14 @@ HOLDER_IMAGE = T.StructType(
     [T.StructField(f.name, S if f.name == "created_at" else f.dataType) for f in HOLDER.fields]
 )
 
+# Bank directory document: each choice has a selection weight and the bank's fields.
+BANK_FIELDS = ["memberNo", "memberName", "displayName", "tenantId", "bicFi", "swiftCode", "mnemonic",
+               "branch_start", "branch_end", "sponsored_by"]
+BANK_DIRECTORY = T.StructType([T.StructField("choices", T.ArrayType(T.StructType([
+    T.StructField("weight", I),
+    T.StructField("value", T.StructType([T.StructField(c, S) for c in BANK_FIELDS])),
+])))])
+
 # Declared schemas of the source tables, by table name.
 TABLES = {"accountholders": HOLDER, "payment_legs": TRANSACTION, "holder_changes": CHANGE_EVENT}
 

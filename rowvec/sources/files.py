@@ -1,4 +1,4 @@
-"""Delimited-text sinks and lenient scans, plus the JDBC append sink.
+"""Delimited-text sinks and lenient scans, the bank directory document, and the JDBC append sink.
 
 CSV is written RFC-4180 style (quotes doubled, fields with separators, quotes
 or line breaks quoted) with null written as nothing and the empty string as
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowvec.schemas import BANK_DIRECTORY, BANK_FIELDS
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -115,6 +117,17 @@ def scan_csv_lenient(spark: SparkSession, path: str, schema: T.StructType,
                          *[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields])
 
 
+def read_bank_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Banks of a directory document: a JSON object whose array ``choices`` has an element per bank.
+
+    Keys are matched exactly and unknown ones ignored; a missing key or null gives null.
+    A document that is not valid under the declared schema fails the job.
+    """
+    document = spark.read.schema(BANK_DIRECTORY).options(multiLine=True, mode="FAILFAST").json(path)
+    banks = document.select(F.explode("choices").alias("bank")).select("bank.weight", "bank.value.*")
+    return banks.select(*[F.col(c).alias(c.lower()) for c in ("memberNo", "weight", *BANK_FIELDS[1:])])
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 batch_size: int = 1000) -> None:
     """Append rows to an existing database table over JDBC (one connection per partition)."""

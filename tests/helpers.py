@@ -29,7 +29,7 @@ def norm(v):
         return bool(v)
     if hasattr(v, "as_tuple"):
         return norm(float(v))
-    if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):
+    if hasattr(v, "isoformat"):  # DuckDB hands over dates as midnight
         ts = pd.Timestamp(v)
         if ts.tzinfo is None:
             ts = ts.tz_localize("UTC")

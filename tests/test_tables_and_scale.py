@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from decimal import Decimal
 
@@ -14,11 +15,13 @@ from rowvec import schemas
 from rowvec.functions import json_fields as jf
 from rowvec.functions.encoders import SentenceModelEncoder
 from rowvec.operators import changes as ch
-from rowvec.operators import neighbours, quality
+from rowvec.operators import neighbours, payment_stats, quality
 from rowvec.operators.components import connected_components
-from rowvec.plans import analytics, holder_changes, nested_tables, payments, sql_jobs
+from rowvec.operators.holder_at_time import attach_holder_at_time
+from rowvec.plans import analytics, holder_changes, nested_tables, payments, profiles, sql_jobs
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
+from rowvec.sources.files import read_bank_directory
 from rowvec.streaming import jobs
 
 
@@ -203,3 +206,73 @@ def test_typed_functions_can_be_replaced(spark, small):
                            (F.floor(product * 100) / 100).cast("decimal(18,2)").alias("value_cut"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.where("value <> value_cut").count() > 0
+
+
+def test_holder_at_payment_time(spark, coarse_ranges):
+    """Many holders share few national IDs; some changes are committed after later ones."""
+    rng = random.Random(5)
+    at = lambda minute: dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    ids = ["one", "two", "", None]
+    holder = lambda k, nid, name: (k, nid, name, *[None] * 8, at(0))
+    snapshot = [holder(k, rng.choice(ids), f"first {k}") for k in range(12)]
+    events = []
+    for lsn in range(1, 250):
+        k, op = rng.randrange(20), rng.choice("cuuud")
+        image = json.dumps({"_id": k, "nationalid": rng.choice(ids), "firstname": f"name {lsn}"})
+        events.append((lsn, op, at(lsn + rng.choice([0, 0, 0, 40])), k, image if op == "d" else None, None if op == "d" else image))
+    legs = [(i, rng.choice([*ids, "unknown"]), None if i % 50 == 0 else at(rng.randrange(-5, 300))) for i in range(400)]
+
+    def model(nid, time):
+        state = {row[0]: (0, "r", row[1], row[2]) for row in snapshot}
+        for lsn, op, commit, k, before, after in events:  # in order of lsn
+            if commit <= time:
+                image = json.loads(before or after)
+                state[k] = lsn, op, image["nationalid"], image["firstname"]
+        return max(((k, name) for k, (_, op, n, name) in state.items() if op != "d" and n == nid), default=(None, None))
+
+    changes = spark.createDataFrame(rng.sample(events + events[::9], len(events) + len(events[::9])), schemas.CHANGE_EVENT)
+    got = attach_holder_at_time(spark.createDataFrame(legs, "_id long, accountholdernationalid string, created_at timestamp"),
+                                spark.createDataFrame(snapshot, schemas.HOLDER), changes)
+    want = {i: (None, None) if nid is None or time is None else model(nid, time) for i, nid, time in legs}
+    rows = got.collect()
+    assert len(rows) == len(legs) and {r._id: (r.holder_id, r.firstname) for r in rows} == want
+
+
+def test_similarity_to_other_transactions(spark):
+    rows = [(1, "a", [1.0, 0.0]), (2, "a", [1.0, 1.0]), (3, "a", [0.0, 0.0]), (4, "b", [1.0, 0.0]),
+            (5, "c", [0.5, 0.5]), (6, "c", [0.0, 0.0])]
+    got = payment_stats.similarity_to_rest(spark.createDataFrame(rows, "_id int, holder string, v array<double>"), "holder", "v")
+    assert {r._id: (r.others, r.similarity and round(r.similarity, 9)) for r in got.collect()} == {
+        1: (2, 0.707106781), 2: (2, 0.707106781), 3: (2, None), 4: (0, None), 5: (1, None), 6: (1, None)}
+
+
+def test_unusual_transactions_match_their_vectors(spark, small):
+    vectors = {r._id: np.array(r.embedding_vector) for r in
+               profiles.transaction_embedding_batch(spark, small).select("_id", "embedding_vector").collect()}
+    rows = analytics.unusual_transactions(spark, small).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.accountholdernationalid, []).append(r._id)
+    for r in rows:
+        rest = sum((vectors[i] for i in groups[r.accountholdernationalid] if i != r._id), np.zeros(384))
+        assert r.others == len(groups[r.accountholdernationalid]) - 1
+        if not r.others:
+            assert r.similarity is None
+        else:
+            own = vectors[r._id]
+            assert np.isclose(r.similarity, own @ rest / np.linalg.norm(own) / np.linalg.norm(rest), atol=1e-9)
+
+
+def test_bank_directory_document(spark, tmp_path):
+    # A made-up directory with keys out of order, missing and unknown.
+    (tmp_path / "banks.json").write_text("""{"version": {"a": 1}, "choices": [
+      {"value": {"tenantId": "", "memberNo": "007", "bicfi": "other case", "extra": 1, "memberName": "First\\nBank"},
+       "weight": 4},
+      {"weight": null, "value": {"memberNo": "008", "memberName": null}},
+      {"weight": 2}
+    ]}""")
+    got = read_bank_directory(spark, str(tmp_path / "banks.json"))
+    assert got.columns == ["memberno", "weight", "membername", "displayname", "tenantid", "bicfi", "swiftcode", "mnemonic",
+                           "branch_start", "branch_end", "sponsored_by"]
+    assert [tuple(r)[:6] for r in got.collect()] == [
+        ("007", 4, "First\nBank", None, "", None), ("008", None, None, None, None, None), (None, 2, None, None, None, None)]
