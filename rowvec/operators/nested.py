@@ -108,8 +108,3 @@ def structs_to_json(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Write struct columns back as compact JSON text (``{source: target}``)."""
     keep = [c for c in df.columns if c not in columns]
     return df.select(*keep, *[jf.to_json_text(F.col(s)).alias(t) for s, t in columns.items()])
-
-
-def holder_nested_columns() -> list[str]:
-    """Column order of the nested holder table."""
-    return [f.name for f in schemas.EMBEDDED_HOLDER.fields]
