@@ -31,6 +31,7 @@ from rowvec.session import cut_lineage
 TILE = 2048  # fingerprints in a tile, about
 BLOCK = 1 << 15  # shingles hashed at once
 QUARTERS = 4
+COMMON = 1000  # fingerprints with more than this part of all documents are at most as many
 BASE = 32  # above the largest population count plus any radius used
 
 
@@ -128,15 +129,19 @@ def near_duplicate_classes(
 
     marked = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                                      simhash(F.col(text).cast("binary")).alias("fp")))
-    prints = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    prints = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")))
     classes = cut_lineage(connected_components(linked_fingerprints(prints, radius), "a", "b"))
     linked = prints.join(classes, prints.fp == classes.node)
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
-    of_print = (
+    of_print = cut_lineage(
         prints.join(classes.join(least, "component"), prints.fp == classes.node, "left")
-        .select("fp", F.coalesce("least", "first").alias("component_id"), F.coalesce("component", "fp").alias("class"))
+        .select("fp", "n", F.coalesce("least", "first").alias("component_id"), F.coalesce("component", "fp").alias("class"))
     )
-    return marked.join(of_print, "fp").select("doc_id", "text_hash", "fp", "component_id", "class")
+    # Copies of one text may be very many, so they stay where they are; only the others are dealt by fingerprint.
+    limit = (prints.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = F.broadcast(of_print.where(F.col("n") > limit))
+    others = marked.join(common.select("fp"), "fp", "left_anti").join(of_print.where(F.col("n") <= limit), "fp")
+    return marked.join(common, "fp").unionByName(others).select("doc_id", "text_hash", "fp", "component_id", "class")
 
 
 def keep_one_of_each(docs: DataFrame, classes: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
