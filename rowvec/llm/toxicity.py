@@ -2,8 +2,9 @@
 
 A disguised word is seen as what a noisy channel made of a plain one: letters became
 look-alike digits and signs, were repeated, or were set apart by spaces or dots.
-Viterbi decoding finds the likeliest plain word over the lattice of readings, under
-a character language model counted over all documents. The score then comes from
+Viterbi decoding finds the likeliest plain words over the lattice of readings, under
+a character language model counted over all documents. Among letters set apart, the
+lattice also decides where words end, and leans towards telling words. The score then comes from
 words and word beginnings, plain or restored, that are markedly more frequent in
 documents labelled toxic.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -35,9 +36,11 @@ _CODE[128:] = 27
 LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 _EDGES = ".,;:?\"'()[]{}<>*#%&-_=~`/\\"
+_ENDS = "!$"  # look-alikes that also stand around words
 _RUN = re.compile(r"(.)\1\1")
 _APART = re.compile(r"\w(?:[.\-_*~/]\w)+")
 CERTAINTY = 4
+LEANING = 6.0  # log-odds by which letters set apart rather hide a telling word than another
 CACHE = 200_000  # words whose weight a worker remembers
 
 
@@ -79,12 +82,25 @@ def _symbol(char: str) -> int:
     return int(_CODE[ord(char)]) if ord(char) < 128 else 27
 
 
-def decode(word: str, model: np.ndarray) -> str:
+def beginnings(words: Iterable[str]) -> dict[str, bool]:
+    """Every beginning of ``words``, and whether it is one of them."""
+    known: dict[str, bool] = {"": False}
+    for word in words:
+        for k in range(1, len(word)):
+            known.setdefault(word[:k], False)
+        known[word] = True
+    return known
+
+
+def decode(word: str, model: np.ndarray, telling: dict[str, bool] | None = None) -> str:
     """Likeliest plain reading of a lower-case word.
 
     Look-alikes are read as one of their letters, and a letter written three
-    times or more as one or two. Other letters stand for themselves.
+    times or more as one or two. Other letters stand for themselves. With
+    ``telling`` (see ``beginnings``), ``word`` holds letters that were set apart: a
+    space is put wherever a word likely ends, and telling words are ``LEANING`` likelier.
     """
+    apart, telling = telling is not None, telling or {}
     lattice: list[list[str]] = []
     at = 0
     while at < len(word):
@@ -93,50 +109,67 @@ def decode(word: str, model: np.ndarray) -> str:
             end += 1
         letters = LOOK_ALIKE.get(word[at], word[at])
         if end - at > 2:
-            lattice.append([x * k for x in letters for k in (1, 2)])
+            between = ("", " ") if apart else ("",)
+            lattice.append([*letters, *(x + b + x for x in letters for b in between)])
         else:
             lattice += [list(letters)] * (end - at)
         at = end
+    if apart:
+        lattice = [[x + b for x in own for b in ("", " ")] for own in lattice[:-1]] + lattice[-1:]
     context = SYMBOLS ** (ORDER - 1)
-    best = {0: (0.0, "")}  # last characters -> log-probability, reading
+    best = {(0, ""): (0.0, "")}  # last characters, beginning of a telling word -> log-probability, reading
     for readings in [*lattice, [" "]]:
-        after: dict[int, tuple[float, str]] = {}
-        for state, (score, plain) in best.items():
+        after: dict[tuple, tuple[float, str]] = {}
+        for (state, begun), (score, plain) in best.items():
             for reading in readings:
-                s, value = state, score
+                s, part, value = state, begun, score
                 for char in reading:
                     code = _symbol(char)
                     value += float(model[s, code])
                     s = (s * SYMBOLS + code) % context
-                if s not in after or value > after[s][0]:
-                    after[s] = value, plain + reading
+                    if char == " ":
+                        value += LEANING * telling.get(part, False)
+                        part = ""
+                    elif part is not None:
+                        part = part + char if part + char in telling else None
+                if (s, part) not in after or value > after[s, part][0]:
+                    after[s, part] = value, plain + reading
         best = after
     return max(best.values())[1].strip()
 
 
-def readings(token: str, model: np.ndarray) -> list[str]:
-    """A token as written, and as restored where it looks disguised."""
-    plain = token.strip(_EDGES + "!")
+def readings(token: str, model: np.ndarray, telling: dict[str, bool]) -> list[list[str]]:
+    """A token as written, and as restored where it looks disguised; each reading is a list of words."""
+    if " " in token:
+        dark = token.replace(" ", "")
+        return [decode(dark, model, telling).split(), [decode(dark, model)]]
+    plain = token.strip(_EDGES + _ENDS)
     if plain.isalpha() and len(plain) == len(token.strip(_EDGES)) and not _RUN.search(plain):
-        return [plain]
+        return [[plain]]
     dark = token.strip(_EDGES)[:64]  # no disguised word is longer
-    if _APART.fullmatch(dark):
+    apart = _APART.fullmatch(dark) is not None
+    if apart:
         dark = re.sub(r"[.\-_*~/]", "", dark)
     if sum(c.isalpha() for c in dark) < 2 or not all(c.isalpha() or c in LOOK_ALIKE for c in dark):
-        return [plain]
-    return [plain, decode(dark, model), decode(dark.rstrip("!"), model)]
+        return [[plain]]
+    found = [[plain], *([decode(d, model)] for d in {dark, dark.rstrip(_ENDS), dark.strip(_ENDS)})]
+    return [*found, decode(dark, model, telling).split()] if apart else found
 
 
 def tokens_of(text: str | None) -> set[str]:
-    """Distinct lower-case words; single characters set apart by spaces are joined."""
+    """Distinct lower-case words, and runs of letters set apart by spaces (as ``"a b c"``).
+
+    Punctuation around a letter does not end a run.
+    """
     words = (text or "").lower().split()
     found, run = set(words), []
     for word in [*words, "  "]:
-        if len(word) == 1:
-            run.append(word)
-        elif run:
-            if len(run) > 3:
-                found.add("".join(run))
+        letter = word if word in LOOK_ALIKE else word.strip(_EDGES + _ENDS)
+        if len(letter) == 1 and (letter.isalpha() or letter in LOOK_ALIKE):
+            run.append(letter)
+        elif letter or word == "  ":
+            if len(run) > 1 and sum(c.isalpha() for c in run) > 1:
+                found.add(" ".join(run))
             run = []
     return found
 
@@ -167,7 +200,7 @@ def toxic_traits(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float]
         seen: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                seen[label].update({t for w in tokens_of(text) for r in readings(w, model) for t in traits(r)})
+                seen[label].update({t for w in tokens_of(text) for r in readings(w, model, {}) for own in r for t in traits(own)})
                 seen[label][""] += 1  # documents
         yield pd.DataFrame([(t, seen[1][t], seen[0][t]) for t in seen[0].keys() | seen[1].keys()], columns=["trait", "toxic", "clean"])
 
@@ -210,12 +243,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, weights = shared.value
+        telling = beginnings(t for t in weights if not t.startswith("^"))
         known: dict[str, float] = {}
 
         def weight(token: str) -> float:
             if len(known) >= CACHE:
                 known.clear()
-            known[token] = w = max((weights.get(t, 0.0) for r in readings(token, model) for t in traits(r)), default=0.0)
+            known[token] = w = max(sum(max(weights.get(t, 0.0) for t in traits(own)) for own in set(r)) for r in readings(token, model, telling))
             return w
 
         for texts in batches:

@@ -180,6 +180,19 @@ def test_toxicity_with_disguised_words(spark, empty):
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
+def test_words_in_letters_set_apart(spark):
+    rng = random.Random(9)
+    bad = ["grumlic", "snortag", "blarfen"]  # invented insults
+    plain = lambda: words(rng, rng.randint(10, 60))
+    rows = [(i, plain() + (f" {rng.choice(bad)} {rng.choice(bad)} " + plain() if i % 5 == 0 else "")) for i in range(600)]
+    disguised = ["a s n o r t a g g r u m l i c", "g r u m l i c s n o r t a g.", "b l a r f e n, g r u m l 1 c!", "snortag$$$ grumlic$$$"]
+    harmless = ["a b c d e f g h", "h e a d b a g", "a - b"]
+    docs = spark.createDataFrame(rows + [(1000 + i, plain() + " " + t) for i, t in enumerate(disguised + harmless)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, labels).toPandas().set_index("doc_id")["score"]
+    assert [got.loc[1000 + i] >= 0.7 for i in range(7)] == [True] * 4 + [False] * 3
+
+
 def test_personal_data(spark, empty):
     # All data below is invented.
     texts = ["é mail a.b+c@x-y.example.org, ü@b and z@q.w.e", "at 10.0.0.300 or 1.2.3.4.5.6.7.8 ok", "card 4111 1111 1111 1111 and 4111-1111-1111-1112",
