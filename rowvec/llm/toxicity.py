@@ -38,8 +38,10 @@ LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 _EDGES = ".,;:?\"'()[]{}<>*#%&-_=~`/\\"
 _ENDS = "!$"  # look-alikes that also stand around words
 _RUN = re.compile(r"(.)\1\1")
+_SAME = re.compile(r"(?s)(.)\1*")
 _APART = re.compile(r"\w(?:[.\-_*~/]\w)+")
 CERTAINTY = 4
+REACH = 64  # characters over which readings are weighed against each other
 LEANING = 6.0  # log-odds by which letters set apart rather hide a telling word than another
 CACHE = 200_000  # words whose weight a worker remembers
 
@@ -92,6 +94,19 @@ def beginnings(words: Iterable[str]) -> dict[str, bool]:
     return known
 
 
+def _lattice(word: str, apart: bool) -> Iterator[list[str]]:
+    """Possible readings of each letter or run of one letter, and of the end of the word."""
+    after = ("", " ") if apart else ("",)
+    for run in _SAME.finditer(word):
+        letters = LOOK_ALIKE.get(run[1], run[1])
+        if len(run[0]) > 2:
+            yield [x + b for x in [*letters, *(x + b + x for x in letters for b in after)] for b in after]
+        else:
+            for _ in run[0]:
+                yield [x + b for x in letters for b in after]
+    yield [" "]
+
+
 def decode(word: str, model: np.ndarray, telling: dict[str, bool] | None = None) -> str:
     """Likeliest plain reading of a lower-case word.
 
@@ -99,26 +114,14 @@ def decode(word: str, model: np.ndarray, telling: dict[str, bool] | None = None)
     times or more as one or two. Other letters stand for themselves. With
     ``telling`` (see ``beginnings``), ``word`` holds letters that were set apart: a
     space is put wherever a word likely ends, and telling words are ``LEANING`` likelier.
+    What lies more than ``REACH`` characters back is settled by the likeliest reading so
+    far, so that long words take time and memory in proportion to their length.
     """
     apart, telling = telling is not None, telling or {}
-    lattice: list[list[str]] = []
-    at = 0
-    while at < len(word):
-        end = at
-        while end < len(word) and word[end] == word[at]:
-            end += 1
-        letters = LOOK_ALIKE.get(word[at], word[at])
-        if end - at > 2:
-            between = ("", " ") if apart else ("",)
-            lattice.append([*letters, *(x + b + x for x in letters for b in between)])
-        else:
-            lattice += [list(letters)] * (end - at)
-        at = end
-    if apart:
-        lattice = [[x + b for x in own for b in ("", " ")] for own in lattice[:-1]] + lattice[-1:]
     context = SYMBOLS ** (ORDER - 1)
+    settled: list[str] = []
     best = {(0, ""): (0.0, "")}  # last characters, beginning of a telling word -> log-probability, reading
-    for readings in [*lattice, [" "]]:
+    for readings in _lattice(word, apart):
         after: dict[tuple, tuple[float, str]] = {}
         for (state, begun), (score, plain) in best.items():
             for reading in readings:
@@ -135,7 +138,12 @@ def decode(word: str, model: np.ndarray, telling: dict[str, bool] | None = None)
                 if (s, part) not in after or value > after[s, part][0]:
                     after[s, part] = value, plain + reading
         best = after
-    return max(best.values())[1].strip()
+        likeliest = max(best.values())[1]
+        if len(likeliest) > 2 * REACH:
+            head = likeliest[:-REACH]
+            settled.append(head)
+            best = {k: (value, plain[len(head):]) for k, (value, plain) in best.items() if plain.startswith(head)}
+    return "".join([*settled, max(best.values())[1]]).strip()
 
 
 def readings(token: str, model: np.ndarray, telling: dict[str, bool]) -> list[list[str]]:
@@ -146,7 +154,7 @@ def readings(token: str, model: np.ndarray, telling: dict[str, bool]) -> list[li
     plain = token.strip(_EDGES + _ENDS)
     if plain.isalpha() and len(plain) == len(token.strip(_EDGES)) and not _RUN.search(plain):
         return [[plain]]
-    dark = token.strip(_EDGES)[:64]  # no disguised word is longer
+    dark = token.strip(_EDGES)
     apart = _APART.fullmatch(dark) is not None
     if apart:
         dark = re.sub(r"[.\-_*~/]", "", dark)

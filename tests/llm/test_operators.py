@@ -193,6 +193,14 @@ def test_words_in_letters_set_apart(spark):
     assert [got.loc[1000 + i] >= 0.7 for i in range(7)] == [True] * 4 + [False] * 3
 
 
+def test_long_disguised_words_are_read_to_their_end():
+    flat = np.full((toxicity.SYMBOLS**3, toxicity.SYMBOLS), -3.0)
+    grumlic = toxicity.beginnings(["grumlic"])  # an invented insult
+    assert ["grumlic"] in toxicity.readings("gr" + "u" * 100 + "mli" + "c" * 90, flat, grumlic)
+    assert toxicity.readings(" ".join("abcdefgh" * 40 + "grumlic"), flat, grumlic)[0] == ["abcdefgh" * 40, "grumlic"]
+    assert toxicity.decode("ab0" * 5000, flat) == "abo" * 5000
+
+
 def test_personal_data(spark, empty):
     # All data below is invented.
     texts = ["é mail a.b+c@x-y.example.org, ü@b and z@q.w.e", "at 10.0.0.300 or 1.2.3.4.5.6.7.8 ok", "card 4111 1111 1111 1111 and 4111-1111-1111-1112",
