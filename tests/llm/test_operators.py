@@ -175,7 +175,7 @@ def test_toxicity_with_disguised_words(spark, empty):
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
     got = toxicity.score_toxicity(docs, labels).toPandas().set_index("doc_id")["score"]
     assert all((got[i] >= 0.7) == (i % 5 == 0) for i in range(600, 900))
-    assert (got[1000:1003] >= 0.7).all() and got[1100] < 0.7 and got[1101] < 0.7
+    assert (got.loc[1000:1003] >= 0.7).all() and got[1100] < 0.7 and got[1101] < 0.7
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == len(rows)
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
