@@ -179,3 +179,14 @@ def test_exact_neighbours_match_brute_force(spark):
     approx = neighbours.approx_top_k(df, 5, tile_rows=64)
     assert approx.groupBy("_id").count().where("count <> 5").count() == 0
     assert neighbours.recall_at_k(approx, spark.createDataFrame(got)) >= 0.5
+
+
+def test_approximate_neighbours_are_found_where_many_cells_hold_them(spark):
+    m = np.random.default_rng(5).standard_normal((3000, 48))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "_id long, vector array<double>")
+    got = neighbours.approx_top_k(df, 5).toPandas().groupby("_id")["neighbour_id"].agg(set)
+    sims = m @ m.T
+    np.fill_diagonal(sims, -np.inf)
+    true = np.argsort(-sims, axis=1)[:, :5]
+    assert np.mean([len(got[i] & set(true[i])) / 5 for i in range(len(m))]) >= 0.9
