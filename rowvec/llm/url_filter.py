@@ -1,11 +1,13 @@
 """Judge web pages by rules, and by the reputation of their hosts where no rule fits.
 
-Listed rules decide first. What they decided is also evidence: every page counts as
-a labelled outcome of its host, bad if a rule blocks it. Blocked shares are
-shrunk through beta-binomial priors, from suffix to registered domain to host, with
+Listed rules decide first. Where pages are labelled good or bad, the labels are the
+evidence about their hosts. Without labels a page counts as bad if a rule blocks it and
+else as good: rules that can only block some paths of a host say nothing against its
+other pages, so leaving those out would condemn every host such a rule touches. Bad
+shares are shrunk through beta-binomial priors, from suffix to registered domain to host, with
 prior strengths estimated from the spread of each level. A page without a rule is
 blocked if its host's share of bad pages lies above ``limit`` with the wanted
-certainty.
+certainty, and bad pages are known of its registered domain, not just of its suffix.
 """
 
 from __future__ import annotations
@@ -60,7 +62,10 @@ def _strength(level: DataFrame, parent: Column) -> float:
 
 def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad",
                     long_suffixes: Sequence[str] = ("co.uk", "com.au", "co.jp")) -> DataFrame:
-    """Posterior share of bad pages per host: ``host``, ``n``, ``share``, ``deviation``.
+    """Posterior share of bad pages per host: ``host``, ``n``, ``share``, ``deviation``, ``domain_bad``.
+
+    ``domain_bad`` counts the bad pages of the host's registered domain. Deviations
+    include the uncertainty of the levels above.
 
     ``bad`` is 1, 0 or null (no label) for each page. Suffixes are the last part of
     a host, or the last two where those are in ``long_suffixes``.
@@ -79,34 +84,37 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad",
     whole = suffixes.agg(*sums).first()
     mean = F.lit((float(whole.bad or 0) + 0.5) / (float(whole.n or 0) + 1))
 
-    def shrink(level: DataFrame, parent: Column) -> DataFrame:
+    def shrink(level: DataFrame, parent: Column, doubt: Column) -> DataFrame:
         s = F.lit(_strength(level, parent))
         a, b = s * parent + F.col("bad"), s * (1 - parent) + F.col("n") - F.col("bad")
-        return level.withColumns({"share": a / (a + b), "deviation": F.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))})
+        own = a * b / ((a + b) ** 2 * (a + b + 1))
+        return level.withColumns({"share": a / (a + b), "deviation": F.sqrt(own + (s / (a + b) * doubt) ** 2)})
 
-    above = lambda df, key: df.select(key, F.col("share").alias("parent"))
-    suffixes = shrink(suffixes, mean)
-    domains = shrink(domains.join(above(suffixes, "suffix"), "suffix"), F.col("parent"))
-    hosts = shrink(hosts.join(above(domains, "domain"), "domain"), F.col("parent"))
-    return hosts.select("host", "n", "share", "deviation")
+    above = lambda df, key: df.select(key, F.col("share").alias("parent"), F.col("deviation").alias("doubt"), F.col("bad").alias("above_bad"))
+    suffixes = shrink(suffixes, mean, F.lit(0.0))
+    domains = shrink(domains.join(above(suffixes, "suffix"), "suffix").drop("above_bad"), F.col("parent"), F.col("doubt")).drop("parent", "doubt")
+    hosts = shrink(hosts.join(above(domains, "domain"), "domain"), F.col("parent"), F.col("doubt"))
+    return hosts.select("host", "n", "share", "deviation", F.col("above_bad").alias("domain_bad"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule], url: str = "url", limit: float = 0.5, z: float = 1.64) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[Rule], url: str = "url", limit: float = 0.5, z: float = 1.64,
+                bad: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share`` to every page.
 
     ``rule`` is null and the verdict is the method's where no rule fits; it is
     "block" if the share of bad pages exceeds ``limit`` even ``z`` standard
-    deviations below its estimate. Pages without a host (null urls too) share one
+    deviations below its estimate. ``bad`` names a column of labels: 1 for a bad page, 0
+    for a good one, null where unknown; without it the rules stand in. Pages without a host (null urls too) share one
     reputation. Input columns of the added names are replaced.
     """
     h, p, r, known = free_names(pages, "_host", "_path", "_rule", "_reputation")
     placed = (pages.withColumn(h, host_of(F.col(url))).withColumn(p, path_of(F.col(url)))
               .withColumn(r, longest_rule(F.col(h), F.col(p), rules)))
-    bad = F.coalesce((F.col(r)["verdict"] == "block").cast("int"), F.lit(0))
-    hosts = host_reputation(placed.select(F.col(h).alias("host"), bad.alias("bad")))
-    hosts = hosts.select(F.col("host").alias(h), F.struct("share", "deviation").alias(known))
+    label = F.col(bad) if bad else F.coalesce((F.col(r)["verdict"] == "block").cast("int"), F.lit(0))
+    hosts = host_reputation(placed.select(F.col(h).alias("host"), label.alias("bad")))
+    hosts = hosts.select(F.col("host").alias(h), F.struct("share", "deviation", "domain_bad").alias(known))
     share, deviation = F.col(known)["share"], F.col(known)["deviation"]
-    own = F.when(share - z * deviation > limit, "block").otherwise("allow")
+    own = F.when((share - z * deviation > limit) & (F.col(known)["domain_bad"] > 0), "block").otherwise("allow")
     added = ("host", "path", "rule", "verdict", "bad_share")
     return placed.join(hosts, h).select(
         *[c for c in pages.columns if c.lower() not in added], F.col(h).alias("host"), F.col(p).alias("path"),

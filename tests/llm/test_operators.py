@@ -241,6 +241,14 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_labelled_pages_decide_about_their_hosts(spark):
+    rows = [("a.bad.net", 1)] * 12 + [("a.bad.net", None)] * 60 + [("b.good.net", 0)] * 12 + [("b.good.net", None), ("c.new.net", None)]
+    rows += [(f"x.s{i}.xyz", 1) for i in range(8)] + [("y.unknown.xyz", None)]  # a suffix of which only bad pages are known
+    pages = spark.createDataFrame([(f"http://{host}/", bad) for host, bad in rows], "url string, bad int")
+    got = {r.host: r.verdict for r in url_filter.judge_pages(pages, [("com/", "allow")], bad="bad").where("bad is null").collect()}
+    assert got == {"a.bad.net": "block", "b.good.net": "allow", "c.new.net": "allow", "y.unknown.xyz": "allow"}
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     turns = "conv_id long, turn int, role string, text string"
