@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowvec.llm import decontamination, mixing, neighbours, packing, personal_data, quality, simhash, toxicity, url_filter
+from rowvec.llm import decontamination, mixing, neighbours, packing, personal_data, quality, simhash, toxicity, url_filter, warc
 from rowvec.llm.common import word_count
+from rowvec.session import new_run_dir
 from rowvec.sources.tables import load
 
 ACCEPTED = 0.7  # score from which a document gets the label
@@ -87,3 +88,18 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["base"])
     number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and list the records read back."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(load(spark, tables_dir, "pages").select("page_id", "url", "html"), path, "page_id", "url", "html")
+    number = lambda name: F.regexp_extract(name, r"^<urn:record:(-?[0-9]+)>$", 1).cast("long")
+    stored = warc.read_archives(spark, path).where("record_type = 'response'").withColumns({
+        "payload_length": F.octet_length("payload").cast("long"), "payload_digest": warc.base32_sha1(F.col("payload"))})
+    # What refers to a stored payload is listed by its headers alone.
+    repeated = warc.read_archives(spark, path, payloads=False).where("record_type = 'revisit'") \
+        .withColumn("payload_digest", F.substring_index("payload_digest", ":", -1))
+    return stored.drop("payload").unionByName(repeated).select(
+        number("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
