@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rowvec.functions import json_fields as jf
 from rowvec.operators.quality import one_row_per_event
 from rowvec.operators.components import connected_components
+from rowvec.session import cut_lineage
 
 
 def holder_totals(legs: DataFrame) -> DataFrame:
@@ -85,9 +86,10 @@ def _cosine_to_rest(vector: Column, total: Column) -> Column:
 def similarity_to_rest(vectors: DataFrame, group: str, vector: str) -> DataFrame:
     """Add ``others``, the other rows of the same ``group``, and ``similarity`` to the sum of their vectors.
 
-    Each task adds up its own rows first, so only one sum per group and task is shuffled.
+    Each task adds up its own rows first, so only one sum per group and task is shuffled. The sums
+    are written before the join, so that adaptive execution can split a busy group.
     """
-    sums = vectors.groupBy(group).agg((F.count(F.lit(1)) - 1).alias("others"),
-                                      vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)))).alias("_total"))
+    sums = cut_lineage(vectors.groupBy(group).agg(
+        (F.count(F.lit(1)) - 1).alias("others"), vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)))).alias("_total")))
     compared = F.when(F.col("others") > 0, _cosine_to_rest(F.col(vector), F.col("_total")))
     return vectors.join(sums, group).withColumn("similarity", compared).drop("_total")

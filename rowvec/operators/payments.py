@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rowvec import schemas
 from rowvec.functions import json_fields as jf
 from rowvec.operators import ordering
+from rowvec.session import cut_lineage
 
 # Constant values of every leg produced from a payment instruction.
 LEG_CONSTANTS = {
@@ -49,10 +50,10 @@ def attach_parties(requests: DataFrame, holders: DataFrame) -> DataFrame:
     """Requests joined to their payer and payee holders; unknown parties drop the request.
 
     Two equi-joins on national ID. A corporate payer on a large share of
-    requests skews the first join; adaptive execution splits the skewed
-    partitions, and picks a broadcast when the holder side is small.
+    requests skews the first join. The holders are written first, since adaptive
+    execution splits a busy key only if the other side isn't an aggregate on that key.
     """
-    lookup = holders_by_nationalid(holders)
+    lookup = cut_lineage(holders_by_nationalid(holders))
     payer = lookup.select(F.col("nationalid").alias("payer_nationalid"),
                           F.col("_id").alias("payer_id"), F.col("accounts").alias("payer_accounts"))
     payee = lookup.select(F.col("nationalid").alias("payee_nationalid"),

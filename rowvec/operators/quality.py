@@ -16,6 +16,7 @@ from rowvec.functions import json_fields as jf
 from rowvec.operators import ordering
 from rowvec.operators import payments as pay
 from rowvec.operators.messages import shared_keys
+from rowvec.session import cut_lineage
 
 WATERMARK_MICROS = 15 * 1_000_000
 
@@ -134,8 +135,11 @@ def leg_mirror_check(legs: DataFrame) -> DataFrame:
 
 
 def unknown_party_requests(requests: DataFrame, holders: DataFrame) -> DataFrame:
-    """``(request_id, reason)`` for requests that cannot become complete legs."""
-    lookup = pay.holders_by_nationalid(holders)
+    """``(request_id, reason)`` for requests that cannot become complete legs.
+
+    The holders are written first, so that adaptive execution can split a busy payer.
+    """
+    lookup = cut_lineage(pay.holders_by_nationalid(holders))
     reqs = pay.distinct_requests(requests).select("request_id", "payer_nationalid", "payee_nationalid")
     out = reqs
     for side in ("payer", "payee"):
