@@ -9,20 +9,28 @@ taken up again, at any stage. ``run(spark, tables_dir)`` applies all of them::
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowvec.llm import decontamination, jobs, mixing, packing, quality, simhash
-from rowvec.llm.common import word_count
+from rowvec.llm.common import free_names, word_count
 from rowvec.session import build_session, new_run_dir
 from rowvec.sources.tables import load
 
 
+def apart(docs: DataFrame, *added: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The documents with free names for columns that a stage would replace, and the way back to their own columns."""
+    clashing = [c for c in docs.columns if c.lower() in added]
+    names = dict(zip(clashing, free_names(docs, *clashing)))
+    return docs.withColumnsRenamed(names), lambda df: df.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    scored = quality.score_quality(docs.withColumnRenamed("score", "_score"), load(spark, tables_dir, "labels"))
-    return scored.where(F.col("score") >= jobs.ACCEPTED).drop("score").withColumnRenamed("_score", "score")
+    known, own_columns = apart(docs, "score")
+    return own_columns(quality.score_quality(known, load(spark, tables_dir, "labels")).where(F.col("score") >= jobs.ACCEPTED))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents, some of them twice, so that sources meet their target weights."""
-    mixed = mixing.mix_sources(docs, word_count(F.col("text")))
-    return mixing.emit_copies(mixed).select(*docs.columns)
+    known, own_columns = apart(docs, "size", "source_size", "target", "copies")
+    return own_columns(mixing.emit_copies(mixing.mix_sources(known, word_count(F.col("text")))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
