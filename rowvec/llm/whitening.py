@@ -23,6 +23,8 @@ from rowvec.session import cut_lineage
 
 ROUNDING = 1e-12  # deviations below this part of the whole are taken for rounding errors
 
+TASK_BYTES = 32 << 20  # vectors that one task multiplies
+
 
 @dataclass
 class Whitening:
@@ -96,7 +98,9 @@ def fit_whitening(vectors: DataFrame, vector: str = "vector", components: int =
     exact components, or ``steps`` passes. Directions without any deviation give no component.
     """
     text_workers(vectors.sparkSession)
-    rows = cut_lineage(vectors.select(F.col(vector).alias("vector")))
+    rows = vectors.select(F.col(vector).alias("vector"))
+    size = rows.agg(F.sum(F.size("vector") * 8)).first()[0] or 0
+    rows = cut_lineage(rows.coalesce(1 + size // TASK_BYTES))  # few tasks, as each pass adds up one result of each
     totals = rows.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy("pos")
     sums = [r.total for r in totals.collect()]  # one row per dimension
     n, width = rows.count(), len(sums)
