@@ -93,7 +93,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, each payload once, and list the records read back."""
     path = new_run_dir(spark, "archives")
-    warc.write_archives(load(spark, tables_dir, "pages").select("page_id", "url", "html"), path, "page_id", "url", "html")
+    warc.write_archives(load(spark, tables_dir, "pages").select("page_id", "url", "html"), path, "page_id", "url", "html", compression="gzip")
     number = lambda name: F.regexp_extract(name, r"^<urn:record:(-?[0-9]+)>$", 1).cast("long")
     stored = warc.read_archives(spark, path).where("record_type = 'response'").withColumns({
         "payload_length": F.octet_length("payload").cast("long"), "payload_digest": warc.base32_sha1(F.col("payload"))})
