@@ -57,6 +57,14 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(target) if 0 < len(df.inputFiles()) < target else df
 
 
+def embedded_columns(columns: list[str], vector: Column, dims: int) -> list[Column]:
+    """A record's columns with the three embedding columns before ``created_at``."""
+    own = [F.col(c) for c in columns if c != "created_at"]
+    added = [vector.alias("embedding_vector"), F.lit(dims).cast("int").alias("embedding_dimensions"),
+             processing_time().alias("embedding_timestamp")]
+    return own + added + [F.col(c) for c in columns if c == "created_at"]
+
+
 def embed(
     df: DataFrame,
     text: Column,
@@ -72,20 +80,10 @@ def embed(
     """
     validate_dims(dims)
     encoder = encoder or HashingEncoder()
-    columns = [c for c in df.columns if c != "created_at"]
     encoded = spread_for_python(df).withColumn(ENCODING, encoder.encode(text))
     vector = F.when(F.col(f"{ENCODING}.failed"), zero_vector(dims)).otherwise(
         truncate_vector(F.col(f"{ENCODING}.vector"), dims))
-    out = [F.col(c) for c in columns] + [
-        vector.alias("embedding_vector"),
-        F.lit(dims).cast("int").alias("embedding_dimensions"),
-        processing_time().alias("embedding_timestamp"),
-    ]
-    if "created_at" in df.columns:
-        out.append(F.col("created_at"))
-    if keep_encoding:
-        out.append(F.col(ENCODING))
-    return encoded.select(*out)
+    return encoded.select(*embedded_columns(df.columns, vector, dims), *([ENCODING] if keep_encoding else []))
 
 
 def embed_holders(df: DataFrame, encoder: Encoder | None = None,
@@ -100,13 +98,13 @@ def embed_transactions(df: DataFrame, encoder: Encoder | None = None,
     return embed(df, text_fn.transaction_text(), encoder, dims, keep_encoding)
 
 
-def metrics_observation(df: DataFrame, name: str = "embedding_metrics",
-                        slow_ms: float = 1000.0) -> tuple[DataFrame, Observation]:
+def metrics_observation(df: DataFrame, name: str = "embedding_metrics", slow_ms: float = 1000.0,
+                        more: dict[str, Column] | None = None) -> tuple[DataFrame, Observation]:
     """Attach encoding counters to a frame that still has ``_encoding``.
 
     The counters are gathered while the frame is written, with no second pass:
     processed rows, failed rows, rows slower than ``slow_ms`` and the longest
-    per-row time in milliseconds.
+    per-row time in milliseconds, and any ``more`` aggregates.
     """
     observation = Observation(name)
     observed = df.observe(
@@ -115,5 +113,6 @@ def metrics_observation(df: DataFrame, name: str = "embedding_metrics",
         F.count_if(F.col(f"{ENCODING}.failed")).alias("failed"),
         F.count_if(F.col(f"{ENCODING}.elapsed_ms") > slow_ms).alias("slow"),
         F.max(F.col(f"{ENCODING}.elapsed_ms")).alias("max_ms"),
+        *[value.alias(n) for n, value in (more or {}).items()],
     )
     return observed.drop(ENCODING), observation

@@ -15,7 +15,7 @@ from rowvec.operators import messages as msg
 from rowvec.plans.payments import next_transaction_id
 from rowvec.session import join_path, new_run_dir
 from rowvec.sources import tables
-from rowvec.streaming import jobs
+from rowvec.streaming import jobs, live_counts
 
 
 def holder_embedding_stream(spark: SparkSession, tables_dir: str,
@@ -57,3 +57,11 @@ def payment_legs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         join_path(run, "legs"), join_path(run, "checkpoint"),
         first_id=next_transaction_id(spark, tables_dir))
     return spark.read.parquet(target).select(*schemas.LEG_COLUMNS)
+
+
+def holders_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of current holders per province, kept from the snapshot and the change feed."""
+    run = new_run_dir(spark, "province-stream")
+    return live_counts.holders_per_province(
+        spark, tables.table_path(tables_dir, "accountholders"), tables.table_path(tables_dir, "holder_changes"),
+        join_path(run, "counts"), join_path(run, "checkpoint"))

@@ -54,11 +54,21 @@ def save_table(
     return spark.table(table)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop's objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    found, files = hadoop_path(spark, path)
+    return files.exists(found)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    found, files = hadoop_path(spark, path)
+    return files.getFileStatus(found).isDirectory()
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
