@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowvec import schemas
+from rowvec.operators.ordering import BLOCK, with_blocks
 
 VALUE_COLUMNS = [c for c in schemas.HOLDER_COLUMNS if c != "_id"]
 
@@ -168,10 +169,6 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         "_id", F.lit(0).cast("long").alias("valid_from_lsn"),
         F.lit(None).cast("timestamp").alias("valid_from_ts"), F.lit("r").alias("_op"),
         *VALUE_COLUMNS)
-    from pyspark.sql import Window
-
-    from rowvec.operators.ordering import BLOCK, with_blocks
-
     blocked = with_blocks(base.unionByName(decoded), [F.col("_id"), F.col("valid_from_lsn")])
     inside = blocked.withColumn("_next", F.lead("valid_from_lsn").over(
         Window.partitionBy(BLOCK, "_id").orderBy("valid_from_lsn")))
@@ -200,3 +197,29 @@ def reembed_needed(changes: DataFrame, text_of) -> DataFrame:
         text_of([before[c] for c in fields]).alias("old_text"),
         text_of([after[c] for c in fields]).alias("new_text"))
     return rendered.where(~F.col("old_text").eqNullSafe(F.col("new_text")))
+
+
+def feed_gaps(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events whose before image doesn't fit the version that they replace: ``(lsn, key_id, op, problem, differs)``.
+
+    Versions are dealt by ranges of (key, position), so a key with very many versions spreads over several
+    blocks. The first version in a block is held against the last one of the block before.
+    """
+    start = snapshot.select(F.col("_id").alias("key_id"), F.lit(0).cast("long").alias("lsn"), F.lit("r").alias("op"),
+                            F.lit(None).cast(schemas.HOLDER.simpleString()).alias("before"), F.struct(*schemas.HOLDER_COLUMNS).alias("after"))
+    events = dedupe_events(changes).select("key_id", "lsn", "op", decode_image(F.col("before")).alias("before"),
+                                           decode_image(F.col("after")).alias("after"))
+    blocked = with_blocks(start.unionByName(events), [F.col("key_id"), F.col("lsn")])
+    left = F.struct("key_id", "op", "after")
+    inside = blocked.withColumn("_before", F.lag(left).over(Window.partitionBy(BLOCK, "key_id").orderBy("lsn")))
+    lasts = blocked.groupBy(BLOCK).agg(F.max_by(left, F.struct("key_id", "lsn")).alias("_last"))  # one row per block
+    earlier = lasts.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_last"))
+    before = F.coalesce("_before", F.when(F.col("_last.key_id") == F.col("key_id"), F.col("_last")))
+    exists = F.coalesce(F.col("_previous.op") != "d", F.lit(False))
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"_previous.after.{c}")), F.lit(c)) for c in schemas.HOLDER_COLUMNS]))
+    checked = inside.join(F.broadcast(earlier), BLOCK).withColumn("_previous", before).where("op != 'r'").select(
+        "lsn", "key_id", "op", F.when((F.col("op") != "c") & exists, differs).otherwise(F.array().cast("array<string>")).alias("differs"),
+        F.when((F.col("op") == "c") & exists, "row_exists").when((F.col("op") != "c") & ~exists, "row_missing").alias("problem"))
+    problem = F.coalesce("problem", F.when(F.size("differs") > 0, "row_differs"))
+    return checked.select("lsn", "key_id", "op", problem.alias("problem"), "differs").where("problem IS NOT NULL")

@@ -93,3 +93,27 @@ def similarity_to_rest(vectors: DataFrame, group: str, vector: str) -> DataFrame
         (F.count(F.lit(1)) - 1).alias("others"), vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)))).alias("_total")))
     compared = F.when(F.col("others") > 0, _cosine_to_rest(F.col(vector), F.col("_total")))
     return vectors.join(sums, group).withColumn("similarity", compared).drop("_total")
+
+
+def payment_edges(legs: DataFrame) -> DataFrame:
+    """Who pays whom: payments, their total and first and last time per payer, payee and base currency.
+
+    Outbound rows count once per event. Sums are combined before the shuffle, so a busy party is no hot spot.
+    """
+    needed = legs.where(F.col("direction") == "outbound").select(
+        "eventid", "_id", F.col("accountholdernationalid").alias("payer"), F.col("counterpartynationalid").alias("payee"), "amount", "created_at")
+    amount = jf.parse_amount(F.col("amount"))
+    paid = one_row_per_event(needed).where("payer IS NOT NULL AND payee IS NOT NULL").select(
+        "payer", "payee", amount["baseCurrency"].alias("base_currency"), amount["baseValue"].alias("value"), "created_at")
+    return paid.groupBy("payer", "payee", "base_currency").agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("base_total"),
+        F.min("created_at").alias("first_payment"), F.max("created_at").alias("last_payment"))
+
+
+def payment_nodes(edges: DataFrame, holders: DataFrame) -> DataFrame:
+    """Every national ID of a holder or on an edge, with the names of its newest holder row, null if unknown."""
+    names = F.struct("firstname", "lastname")
+    parties = edges.select(F.explode(F.array("payer", "payee")).alias("nationalid"))
+    rows = holders.select("nationalid", "_id", names.alias("names")).unionByName(parties, allowMissingColumns=True)
+    newest = rows.where("nationalid IS NOT NULL").groupBy("nationalid").agg(F.max_by("names", "_id").alias("names"))
+    return newest.select("nationalid", "names.firstname", "names.lastname")

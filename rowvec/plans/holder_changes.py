@@ -91,3 +91,8 @@ def change_log_compaction(spark: SparkSession, tables_dir: str,
     (compacted.repartitionByRange("key_id").sortWithinPartitions("key_id")
      .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
+
+
+def change_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that don't fit the version they replace, as after a lost or damaged change."""
+    return ch.feed_gaps(tables.load(spark, tables_dir, "accountholders"), tables.load(spark, tables_dir, "holder_changes"))
