@@ -65,3 +65,10 @@ def holders_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return live_counts.holders_per_province(
         spark, tables.table_path(tables_dir, "accountholders"), tables.table_path(tables_dir, "holder_changes"),
         join_path(run, "counts"), join_path(run, "checkpoint"))
+
+
+def hourly_payment_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and their total per hour, clearing system and base currency, late rows included."""
+    run = new_run_dir(spark, "volume-stream")
+    return live_counts.hourly_payment_volume(
+        spark, tables.table_path(tables_dir, "payment_legs"), join_path(run, "volume"), join_path(run, "checkpoint"))

@@ -1,4 +1,4 @@
-"""Counts of current rows per group, kept up to date from a change feed.
+"""Counts and totals of current rows per group, kept up to date from a change feed.
 
 What a change takes away from its old group can't be read off the feed: before images may be
 missing or wrong, and events arrive late or twice. So Spark's keyed state remembers the group
@@ -22,41 +22,47 @@ from rowvec.session import join_path, ship_package
 from rowvec.sources.tables import read_stream
 from rowvec.streaming.jobs import run_batches
 
-STATE = "seq long, alive boolean, grp string"
-MOVES = "grp string, gained long"
+STATE = "seq long, alive boolean, grp string, amount decimal(18,2)"
+MOVES = "grp string, gained long, amount decimal(18,2)"
 
 
 def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a row's newest version changes: one less in its old group, one more in its new one."""
-    before = state.get if state.exists else (-1, False, None)
+    """What a row's newest version changes: its old group loses one row and its amount, its new one gains them."""
+    before = state.get if state.exists else (-1, False, None, None)
     newest = before
     for batch in batches:
         at = batch["seq"].to_numpy().argmax()
         if batch["seq"].iloc[at] > newest[0]:
-            group = batch["grp"].iloc[at]
-            newest = (int(batch["seq"].iloc[at]), bool(batch["alive"].iloc[at]), None if pd.isna(group) else group)
+            group, amount = (None if pd.isna(v) else v for v in (batch["grp"].iloc[at], batch["amount"].iloc[at]))
+            newest = (int(batch["seq"].iloc[at]), bool(batch["alive"].iloc[at]), group, amount)
     if newest[0] > before[0]:
         state.update(newest)
-    gained = [(v[2], n) for v, n in ((before, -1), (newest, 1)) if v[1] and before[1:] != newest[1:]]
-    yield pd.DataFrame(gained, columns=["grp", "gained"])
+    gained = [(v[2], n, None if v[3] is None else n * v[3]) for v, n in ((before, -1), (newest, 1)) if v[1] and before[1:] != newest[1:]]
+    yield pd.DataFrame(gained, columns=["grp", "gained", "amount"])
 
 
 def count_by_group(versions: DataFrame, target: str, name: str, checkpoint: str, available_now: bool = True) -> None:
-    """Keep counts in folder ``target`` from a stream of ``key``, ``seq`` (log position), ``alive`` and ``grp``."""
+    """Keep counts and totals in folder ``target`` from a stream of row versions.
+
+    They have ``key``, ``seq`` (log position), ``alive``, ``grp`` and perhaps ``amount``.
+    """
     ship_package(versions.sparkSession)
+    if "amount" not in versions.columns:
+        versions = versions.withColumn("amount", F.lit(None).cast("decimal(18,2)"))
     gained = versions.groupBy("key").applyInPandasWithState(moves, MOVES, STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.groupBy("grp").agg(F.sum("gained").alias("gained")).where("gained != 0") \
+        batch.groupBy("grp").agg(F.sum("gained").alias("gained"), F.sum("amount").cast("decimal(28,2)").alias("amount")) \
             .write.mode("overwrite").parquet(join_path(target, f"batch={epoch:012d}"))
 
     run_batches(gained, handle, name, checkpoint, available_now)
 
 
 def group_counts(spark: SparkSession, target: str) -> DataFrame:
-    """``grp`` and ``rows`` for every group that has rows now."""
-    changes = spark.read.schema(MOVES).parquet(join_path(target, "batch=*"))  # a row per batch and group at most
-    return changes.groupBy("grp").agg(F.sum("gained").alias("rows")).where("rows > 0")
+    """``grp``, ``rows`` and the ``total`` of their amounts for every group that has rows now."""
+    sums = spark.read.schema("grp string, gained long, amount decimal(28,2)").parquet(join_path(target, "batch=*"))  # a row per batch and group
+    total = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total")
+    return sums.groupBy("grp").agg(F.sum("gained").alias("rows"), total).where("rows > 0")
 
 
 def holders_per_province(spark: SparkSession, holders_path: str, changes_path: str, target: str, checkpoint: str,
@@ -70,3 +76,23 @@ def holders_per_province(spark: SparkSession, holders_path: str, changes_path: s
         F.col("_key").alias("key"), F.col("_seq").alias("seq"), (F.col("_op") != "d").alias("alive"), province)
     count_by_group(snapshot.union(feed), target, name, checkpoint, available_now)
     return group_counts(spark, target).select(F.col("grp").alias("province"), F.col("rows").alias("holders"))
+
+
+def hourly_payment_volume(spark: SparkSession, legs_path: str, target: str, checkpoint: str, name: str = "hourly_payment_volume",
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments and their total per hour, clearing system and base currency, however late their rows arrive.
+
+    Of outbound rows that share an event ID, the one with the largest ``_id`` counts. When it arrives after another one, it
+    takes that one's place.
+    """
+    legs = read_stream(spark, legs_path, schemas.TRANSACTION, max_files_per_trigger).where(F.col("direction") == "outbound")
+    amount = jf.parse_amount(F.col("amount"))
+    group = F.struct(F.unix_seconds(F.date_trunc("hour", "created_at")).alias("hour"), F.col("settlementclearingsystemcode").alias("system"),
+                     amount["baseCurrency"].alias("currency"))
+    versions = legs.select(F.col("eventid").alias("key"), F.col("_id").alias("seq"), F.lit(True).alias("alive"),
+                           jf.to_json_text(group).alias("grp"), amount["baseValue"].alias("amount"))
+    count_by_group(versions, target, name, checkpoint, available_now)
+    parts = F.from_json("grp", "hour long, system string, currency string")
+    return group_counts(spark, target).select(
+        F.timestamp_seconds(parts["hour"]).alias("hour"), parts["system"].alias("settlementclearingsystemcode"),
+        parts["currency"].alias("base_currency"), F.col("rows").alias("payments"), F.col("total").alias("base_total"))

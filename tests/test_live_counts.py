@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowvec.functions import json_fields as jf
 from rowvec.plans import holder_changes
 from rowvec.sources.tables import load
-from rowvec.streaming.live_counts import holders_per_province
+from rowvec.streaming.live_counts import holders_per_province, hourly_payment_volume
 
 
 def test_holders_per_province(spark, small, tmp_path):
@@ -23,3 +23,16 @@ def test_holders_per_province(spark, small, tmp_path):
         spark.createDataFrame(part, load(spark, small, "holder_changes").schema).write.mode("append").parquet(str(tmp_path / "feed"))
         got = holders_per_province(spark, f"{small}/accountholders.parquet", str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert {r.province: r.holders for r in got.collect()} == want
+
+
+def test_hourly_volume_in_parts(spark, small, tmp_path):
+    """Rows arrive newest first in three parts, so most repeated events are late."""
+    legs = load(spark, small, "payment_legs")
+    rows = legs.orderBy(F.desc("_id")).collect()
+    at = {n: str(tmp_path / n) for n in ("legs", "out", "checkpoint", "whole", "again")}
+    for part in range(3):
+        spark.createDataFrame(rows[part::3], legs.schema).write.mode("append").parquet(at["legs"])
+        got = hourly_payment_volume(spark, at["legs"], at["out"], at["checkpoint"])
+    want = hourly_payment_volume(spark, f"{small}/payment_legs.parquet", at["whole"], at["again"])
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    assert got.agg(F.sum("payments")).first()[0] == len({r.eventid for r in rows if r.direction == "outbound"})
