@@ -100,10 +100,13 @@ def append_legs(spark: SparkSession, tables_dir: str, location: str | None = Non
     """Build, number and append both legs of every payable request; returns the table folder.
 
     The folder holds transaction-table rows (39 columns); reruns with a new
-    folder reproduce the same legs and event IDs.
+    folder reproduce the same legs and event IDs. In a folder that holds rows already, keys go on after theirs.
     """
-    numbered = pay.assign_ids(payment_ledger(spark, tables_dir), next_transaction_id(spark, tables_dir))
+    start = next_transaction_id(spark, tables_dir)
     location = location or new_run_dir(spark, "transactions-appended")
+    if tables.path_exists(spark, location):
+        start = max(start, (spark.read.parquet(location).agg(F.max("_id")).first()[0] or 0) + 1)
+    numbered = pay.assign_ids(payment_ledger(spark, tables_dir), start)
     numbered.select(*schemas.TRANSACTION_COLUMNS).write.mode("append").parquet(location)
     return location
 

@@ -130,11 +130,13 @@ def snapshot_scan(spark: SparkSession, tables_dir: str, chunks: int | None = Non
 
 
 def zero_vector_on_failure(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
-    """Embedded holders where rows whose encoding failed carry ``dims`` zeros.
+    """Embedded holders and transactions, where rows whose encoding failed carry ``dims`` zeros.
 
-    With the default hashing encoder nothing fails; pass an encoder that can
-    raise to see failing rows zero-filled while the others keep their vectors.
+    The default hashing encoder never fails. With one that does, failing rows
+    are zero-filled and marked while the others keep their vectors.
     """
-    holders = tables.load(spark, tables_dir, "accountholders")
-    out = embedding.embed_holders(holders, encoder, keep_encoding=True)
-    return out.select("_id", "embedding_vector", F.col("_encoding.failed").alias("failed"))
+    holders = embedding.embed_holders(tables.load(spark, tables_dir, "accountholders"), encoder, keep_encoding=True)
+    legs = embedding.embed_transactions(tables.load(spark, tables_dir, "payment_legs"), encoder, keep_encoding=True)
+    columns = ["_id", "embedding_vector", F.col("_encoding.failed").alias("failed")]
+    return (holders.select(F.lit("holder").alias("record"), *columns)
+            .unionByName(legs.select(F.lit("transaction").alias("record"), *columns)))

@@ -1,7 +1,7 @@
 """Chunked snapshot reads of a keyed table.
 
-Rows are read in contiguous key ranges ("chunks") of about ``chunk_size``
-rows. Chunk borders come from key quantiles, not from the key's min and max,
+Rows are read in contiguous key ranges ("chunks"). A database is asked for each range of about
+``chunk_size`` rows by itself. Borders come from key quantiles, not from the key's min and max,
 so keys whose gaps span many orders of magnitude still give balanced chunks;
 the ranges are half-open and cover the whole key space, so every row lands in
 exactly one chunk.
@@ -10,7 +10,6 @@ exactly one chunk.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +40,12 @@ def range_predicates(key: str, bounds: list[int]) -> list[str]:
 
 
 def scan_table(df: DataFrame, key: str, chunks: int | None = None) -> DataFrame:
-    """Read a table as contiguous key ranges, each a filter that reaches the files.
+    """Read a table of files as ``chunks`` contiguous key ranges, one per task.
 
-    Files sorted by key are read once, a range each, without a shuffle. There are as
-    many ranges as the cluster runs tasks at once, unless ``chunks`` says otherwise.
+    Files are read once, in whatever order their keys are, and rows are dealt out by ranges of the
+    key. Without ``chunks`` there are as many as the session shuffles into.
     """
-    chunks = chunks or df.sparkSession.sparkContext.defaultParallelism
-    return reduce(DataFrame.union, [df.where(p) for p in range_predicates(key, key_bounds(df, key, chunks))])
+    return df.repartitionByRange(chunks, key) if chunks else df.repartitionByRange(key)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, key: str, chunk_size: int = 4096,

@@ -276,3 +276,15 @@ def test_bank_directory_document(spark, tmp_path):
                            "branch_start", "branch_end", "sponsored_by"]
     assert [tuple(r)[:6] for r in got.collect()] == [
         ("007", 4, "First\nBank", None, "", None), ("008", None, None, None, None, None), (None, 2, None, None, None, None)]
+
+
+def test_appended_legs_get_new_keys(spark, small, tmp_path):
+    for _ in range(2):
+        rows = spark.read.parquet(payments.append_legs(spark, small, str(tmp_path / "legs")))
+    assert rows.count() == rows.select("_id").distinct().count() == 2 * payments.payment_ledger(spark, small).count()
+
+
+def test_scan_gives_each_task_a_range(spark, small):
+    ranges = sql_jobs.snapshot_scan(spark, small, chunks=5).groupBy(F.spark_partition_id().alias("p")).agg(F.min("_id").alias("a"), F.max("_id").alias("b"))
+    borders = [(r.a, r.b) for r in ranges.orderBy("a").collect()]
+    assert len(borders) > 1 and all(b < a for (_, b), (a, _) in zip(borders, borders[1:]))
