@@ -10,6 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvec import schemas
 from rowvec.functions import json_fields as jf
@@ -21,7 +22,7 @@ from rowvec.operators.holder_at_time import attach_holder_at_time
 from rowvec.plans import analytics, holder_changes, nested_tables, payments, profiles, sql_jobs
 from rowvec.session import new_run_dir
 from rowvec.sources import tables
-from rowvec.sources.files import read_bank_directory
+from rowvec.sources.files import read_bank_directory, scan_csv_lenient
 from rowvec.streaming import jobs
 
 
@@ -288,3 +289,30 @@ def test_scan_gives_each_task_a_range(spark, small):
     ranges = sql_jobs.snapshot_scan(spark, small, chunks=5).groupBy(F.spark_partition_id().alias("p")).agg(F.min("_id").alias("a"), F.max("_id").alias("b"))
     borders = [(r.a, r.b) for r in ranges.orderBy("a").collect()]
     assert len(borders) > 1 and all(b < a for (_, b), (a, _) in zip(borders, borders[1:]))
+
+
+def test_line_numbers_of_split_files(spark, tmp_path):
+    """Each file is read by several tasks, and holds empty lines, bad ids and quoted commas."""
+    want = {}
+    for name, lines in (("a.csv", 900), ("b.csv", 400)):
+        text = ["id,name"] + ["" if n % 50 == 0 else f'x{n},bad' if n % 7 == 0 else f'{n},"n, {n}"' for n in range(2, lines)]
+        (tmp_path / name).write_text("\n".join(text))
+        want |= {(name, n): (None if n % 7 == 0 else n, "bad" if n % 7 == 0 else f"n, {n}") for n in range(2, lines) if n % 50}
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k in limits:
+            spark.conf.set(k, "1500")
+        schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+        scanned = scan_csv_lenient(spark, str(tmp_path), schema)
+        got = {(r.source_file.rsplit("/", 1)[1], r.line_no): (r.id, r.name) for r in scanned.collect()}
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4 and scanned.count() == len(want)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
+
+
+def test_stamp_is_equal_on_every_row(spark, small):
+    stamps = profiles.stamp_embedding(spark, small, dims=7).select("embedding_dimensions", "embedding_timestamp").distinct().collect()
+    assert len(stamps) == 1 and stamps[0].embedding_dimensions == 7
