@@ -6,11 +6,14 @@ import base64
 import gzip
 import hashlib
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowvec.llm import warc
+from rowvec.llm.jobs import archive_pages
+from rowvec.sources.tables import load
 
 PAGES = "id long, url string, body binary, _key string, _first string"  # the last two clash with working names
 
@@ -84,3 +87,19 @@ def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "archives")
     warc.write_archives(spark.createDataFrame([], PAGES), path, "id", "url", "body")
     assert warc.read_archives(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archived_pages(spark, data_root, scale):
+    """Every column of the listing against the pages themselves."""
+    if not os.path.isdir(folder := os.path.join(data_root, scale)):
+        pytest.skip(f"no {scale} tables")
+    pages = {r.page_id: (r.html or "").encode() for r in load(spark, folder, "pages").select("page_id", "html").collect()}
+    first: dict[bytes, int] = {}
+    for page in sorted(pages):
+        first.setdefault(pages[page], page)
+    digest = lambda body: base64.b32encode(hashlib.sha1(body).digest()).decode()
+    want = {(p, len(b), digest(b), *(("response", None) if first[b] == p else ("revisit", first[b]))) for p, b in pages.items()}
+    listed = archive_pages(spark, folder)
+    assert listed.columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert sorted(map(tuple, listed.collect()), key=repr) == sorted(want, key=repr)
