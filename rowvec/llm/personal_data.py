@@ -1,8 +1,8 @@
 """Find personal data in text by weak supervision.
 
 Exact patterns give spans that are always reported. Looser patterns give further
-candidates, such as phone numbers without a country code or addresses written with
-"at" and "dot". Three labelers vote on each span: whether its form is strict, whether
+candidates of each kind, such as phone numbers without a country code, addresses written with
+"at" and "dot" or with bracketed dots, and card numbers in unusual groups. Three labelers vote on each span: whether its form is strict, whether
 a gazetteer knows its parts, and whether the words before it announce such data.
 Expectation-maximisation estimates how far each labeler can be trusted, without any
 hand-made labels, and the resulting beliefs train a logistic classifier that decides
@@ -37,11 +37,14 @@ STRICT = {
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 LOOSE = {
     "email": r"(?i)\b[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]{1,63}){1,4}",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)| \. )[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
+    "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20._/-]?[0-9]{4}){3}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9+.()-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-]|\x20[0-9])",
 }
-LOOSE_NEEDS = {"email": "(?i)[\\[(]at[\\])]", "phone": r"[0-9]{3}[ .-][0-9]{4}"}
+LOOSE_NEEDS = {"email": "(?i)[\\[(]at[\\])]", "ip": r"[0-9](?:\[\.\]|\(\.\)| \. )[0-9]",
+               "card": r"[0-9]{4}[\x20._/-]?[0-9]{4}[\x20._/-]?[0-9]{4}", "phone": r"[0-9]{3}[ .-][0-9]{4}"}
 
-# Gazetteers: common top-level domains, first digits of card issuers, private networks.
+# Gazetteers: common top-level domains, first digits of card issuers (whose numbers carry a check digit), private networks.
 DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "it", "nl", "eu")
 ISSUERS = ("3", "4", "5", "6")
 PRIVATE = ("0.", "10.", "127.", "192.168.", "255.")
@@ -107,19 +110,20 @@ def _search(text: Column) -> Column:
 
 
 def _votes(span: Column, text: Column) -> Column:
-    """Votes of the three labelers: 1 for, 0 against, null without an opinion."""
+    """Votes of the three labelers: 1 for, 0 against. A span that nothing announces has the context against it."""
     kind, found = span["kind"], span["found"]
+    address = F.regexp_replace(found, "[^0-9.]", "")
     known = (
         F.when(kind == "email", F.regexp_extract(F.lower(found), r"([a-z]+)\W*$", 1).isin(*DOMAINS).cast("int"))
-        .when(kind == "card", F.substring(_digits(found), 1, 1).isin(*ISSUERS).cast("int"))
-        .when(kind == "ip", (~reduce(lambda a, b: a | b, [found.startswith(p) for p in PRIVATE])).cast("int"))
+        .when(kind == "card", (F.substring(_digits(found), 1, 1).isin(*ISSUERS) & _luhn(_digits(found))).cast("int"))
+        .when(kind == "ip", (VALID["ip"](address) & ~reduce(lambda a, b: a | b, [address.startswith(p) for p in PRIVATE])).cast("int"))
         .otherwise(F.regexp_extract(_digits(found), r"([0-9]{10})$", 1).rlike("^[2-9][0-9]{2}[2-9]").cast("int"))
     )
     before = F.substring(text, F.greatest(span["start"] - CUE_REACH + 1, F.lit(1)), F.least(span["start"], F.lit(CUE_REACH)))
     cue = F.lit(False)
     for k, words in CUES.items():
         cue = F.when(kind == k, before.rlike(words)).otherwise(cue)
-    return F.struct(span["base"].cast("int").alias("form"), known.alias("known"), F.when(cue, 1).alias("cue"))
+    return F.struct(span["base"].cast("int").alias("form"), known.alias("known"), cue.cast("int").alias("cue"))
 
 
 def reliabilities(counts: list[tuple[tuple, int]], rounds: int = 200) -> tuple[float, list[tuple[float, float]], list[float]]:

@@ -1,9 +1,9 @@
 """Judge web pages by rules, and by the reputation of their hosts where no rule fits.
 
 Listed rules decide first. Where pages are labelled good or bad, the labels are the
-evidence about their hosts. Without labels a page counts as bad if a rule blocks it and
-else as good: rules that can only block some paths of a host say nothing against its
-other pages, so leaving those out would condemn every host such a rule touches. Bad
+evidence about their hosts. Without labels a page counts as bad if a rule blocks it or its
+address holds an unwanted word, and else as good: rules that can only block some paths of a
+host say nothing against its other pages, so leaving those out would condemn every host such a rule touches. Bad
 shares are shrunk through beta-binomial priors, from suffix to registered domain to host, with
 prior strengths estimated from the spread of each level. A page without a rule is
 blocked if its host's share of bad pages lies above ``limit`` with the wanted
@@ -21,6 +21,10 @@ from rowvec.llm.common import ascii_lower, free_names
 
 Rule = tuple[str, str]  # (pattern such as "example.com/en/", "allow" or "block")
 
+# Words in addresses that announce gambling, adult content, sales of drugs or spam.
+UNWANTED = ("adult", "adults", "bet", "bets", "betting", "casino", "casinos", "escort", "escorts", "gambling", "nude", "nudes", "pill", "pills",
+            "poker", "porn", "porno", "sex", "sexy", "slots", "spam", "viagra", "xxx")
+
 
 def host_of(url: Column) -> Column:
     """What stands between ``://`` and the path, lower-cased; empty without ``://``."""
@@ -46,6 +50,11 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return choice
 
 
+def has_word(host: Column, path: Column, words: Sequence[str]) -> Column:
+    """Whether an address holds one of ``words`` (lower case, a to z) as a whole word."""
+    return F.arrays_overlap(F.split(ascii_lower(F.concat_ws("/", host, path)), "[^a-z]+"), F.array(*map(F.lit, words)).cast("array<string>"))
+
+
 def _strength(level: DataFrame, parent: Column) -> float:
     """Strength of a beta prior, from how far shares spread around their parent's share."""
     n, k = F.col("n"), F.col("bad")
@@ -98,19 +107,20 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad",
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], url: str = "url", limit: float = 0.5, z: float = 1.64,
-                bad: str | None = None) -> DataFrame:
+                bad: str | None = None, unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share`` to every page.
 
     ``rule`` is null and the verdict is the method's where no rule fits; it is
     "block" if the share of bad pages exceeds ``limit`` even ``z`` standard
     deviations below its estimate. ``bad`` names a column of labels: 1 for a bad page, 0
-    for a good one, null where unknown; without it the rules stand in. Pages without a host (null urls too) share one
+    for a good one, null where unknown; without it the rules and the ``unwanted`` words stand in. Pages without a host (null urls too) share one
     reputation. Input columns of the added names are replaced.
     """
     h, p, r, known = free_names(pages, "_host", "_path", "_rule", "_reputation")
     placed = (pages.withColumn(h, host_of(F.col(url))).withColumn(p, path_of(F.col(url)))
               .withColumn(r, longest_rule(F.col(h), F.col(p), rules)))
-    label = F.col(bad) if bad else F.coalesce((F.col(r)["verdict"] == "block").cast("int"), F.lit(0))
+    blocked = F.coalesce(F.col(r)["verdict"] == "block", F.lit(False))
+    label = F.col(bad) if bad else (blocked | has_word(F.col(h), F.col(p), unwanted)).cast("int")
     hosts = host_reputation(placed.select(F.col(h).alias("host"), label.alias("bad")))
     hosts = hosts.select(F.col("host").alias(h), F.struct("share", "deviation", "domain_bad").alias(known))
     share, deviation = F.col(known)["share"], F.col(known)["deviation"]

@@ -217,6 +217,19 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_further_candidates_are_accepted_or_refused(spark):
+    # All data below is invented. Numbers that fail their check digit or look like no telephone number are the false candidates.
+    rng = random.Random(11)
+    exact = ["mail me at jo@a.example.com", "call +1 (319) 555-5132", "host 8.8.4.4 is up", "card 4111 1111 1111 1111", "so 9.8.7.6 it is", "and lo@b.example.org too"]
+    texts = [rng.choice(exact) for _ in range(200)] + [f"no {rng.randint(10**3, 10**4 - 1)}.1111.1111.{i:04}" for i in range(150)]
+    cases = {"visa 4111.1111.1111.1111 ok": ["card"], "number 4111.1111.1111.1112 ok": [], "server 8[.]8[.]4[.]4 up": ["ip"], "v 8 . 900 . 4 . 4": [],
+             "contact jo [at] example [dot] com": ["email"], "ab [at] cd [dot] zz": [], "call (319) 555-5132 now": ["phone"], "id 119 155 5132": []}
+    docs = spark.createDataFrame(list(enumerate([*cases, *cases, *texts])), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).where(F.col("doc_id") < 2 * len(cases)).orderBy("doc_id").collect()
+    assert [[s.kind for s in r.spans] for r in found] == 2 * list(cases.values())
+    assert not any(s.base for r in found for s in r.spans)
+
+
 def test_reliable_labelers_are_recognised():
     rng = random.Random(8)
     counts: dict[tuple, int] = {}
@@ -249,6 +262,15 @@ def test_labelled_pages_decide_about_their_hosts(spark):
     assert got == {"a.bad.net": "block", "b.good.net": "allow", "c.new.net": "allow", "y.unknown.xyz": "allow"}
 
 
+def test_unwanted_words_count_against_a_host(spark):
+    urls = [f"http://x.casino-one.net/{i}" for i in range(15)] + [f"http://news.paper.net/{i}" for i in range(60)]
+    urls += ["http://news.paper.net/sex-education", "http://essex.middlesex.net/", "http://poker.paper.net/"]
+    got = {r.url: r.verdict for r in url_filter.judge_pages(spark.createDataFrame([(u,) for u in urls], "url string"), [("com/", "allow")]).collect()}
+    assert {u for u, v in got.items() if v == "block"} == set(urls[:15])
+    neutral = url_filter.judge_pages(spark.createDataFrame([(u,) for u in urls], "url string"), [("com/", "allow")], unwanted=())
+    assert neutral.where("verdict = 'block'").count() == 0
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     turns = "conv_id long, turn int, role string, text string"
