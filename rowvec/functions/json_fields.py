@@ -19,27 +19,28 @@ STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "all
 # Writing keeps null fields as JSON null instead of dropping them.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
+def _read_object(text: Column, kind: T.DataType) -> Column:
+    """Value of type ``kind`` read from a JSON object, null for anything else.
+
+    The text is read as the one element of an array, since a parser for a single value
+    ignores what follows it. The lambda names the parsed array, so that each text is parsed once.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), STRICT)
+    return F.get(F.transform(F.array(parsed), lambda read: F.when(F.size(read) == 1, F.get(read, 0))), 0)
 
 
 def object_fields(text: Column) -> Column:
     """``map<string,string>`` of a JSON object's top-level fields, null unless an object.
 
-    Nested values come back as their compact JSON text. The text is read as the one
-    element of an array, since a parser for a single value ignores what follows it.
+    Nested values come back as their compact JSON text.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, STRICT)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
-
-
-def is_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return object_fields(text).isNotNull()
+    return _read_object(text, T.MapType(T.StringType(), T.StringType()))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Struct of ``schema`` read from a JSON object, null when not an object."""
-    return F.when(is_object(text), F.from_json(text, schema, STRICT))
+    return _read_object(text, schema)
 
 
 def parse_address(text: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvec import schemas
 from rowvec.functions import json_fields as jf
@@ -63,7 +64,7 @@ def attach_parties(requests: DataFrame, holders: DataFrame) -> DataFrame:
             .join(payee, "payee_nationalid", "inner"))
 
 
-_BANK_ACCOUNT_TEXTS = "struct<bankAccounts: array<string>>"
+_BANK_ACCOUNT_TEXTS = T.StructType([T.StructField("bankAccounts", T.ArrayType(T.StringType()))])
 
 
 def chosen_account(accounts: Column, selector: Column) -> Column:
@@ -71,8 +72,7 @@ def chosen_account(accounts: Column, selector: Column) -> Column:
 
     Null when the document is null, malformed or has no bank accounts.
     """
-    texts = F.when(jf.is_object(accounts),
-                   F.from_json(accounts, _BANK_ACCOUNT_TEXTS, jf.STRICT)["bankAccounts"])
+    texts = jf.parse_object(accounts, _BANK_ACCOUNT_TEXTS)["bankAccounts"]
     n = F.size(texts)
     index = F.when(n > 0, F.pmod(selector, n.cast("long")).cast("int"))
     return F.get(texts, index)

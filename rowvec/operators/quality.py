@@ -146,9 +146,7 @@ def unknown_party_requests(requests: DataFrame, holders: DataFrame) -> DataFrame
         side_lookup = lookup.select(
             F.col("nationalid").alias(f"{side}_nationalid"),
             F.lit(True).alias(f"_{side}_found"),
-            (F.size(F.when(jf.is_object(F.col("accounts")),
-                           F.from_json(F.col("accounts"), schemas.ACCOUNTS, jf.STRICT)["bankAccounts"]))
-             > 0).alias(f"_{side}_has_account"))
+            (F.size(jf.parse_accounts(F.col("accounts"))["bankAccounts"]) > 0).alias(f"_{side}_has_account"))
         out = out.join(side_lookup, f"{side}_nationalid", "left")
     reasons = []
     for side in ("payer", "payee"):

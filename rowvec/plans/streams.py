@@ -15,7 +15,7 @@ from rowvec.operators import messages as msg
 from rowvec.plans.payments import next_transaction_id
 from rowvec.session import join_path, new_run_dir
 from rowvec.sources import tables
-from rowvec.streaming import jobs, live_counts
+from rowvec.streaming import jobs, live_counts, message_ingest
 
 
 def holder_embedding_stream(spark: SparkSession, tables_dir: str,
@@ -42,7 +42,7 @@ def transaction_embedding_stream(spark: SparkSession, tables_dir: str,
 def message_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid payment messages loaded continuously; the rest go to quarantine."""
     run = new_run_dir(spark, "message-stream")
-    valid_dir, _ = jobs.message_ingest_stream(
+    valid_dir, _ = message_ingest.message_ingest_stream(
         spark, tables.table_path(tables_dir, "payment_messages"),
         join_path(run, "out"), join_path(run, "checkpoint"))
     return spark.read.parquet(valid_dir).select("msg_id", *msg.MESSAGE_COLUMNS)

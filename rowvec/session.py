@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps are stored in UTC),
 # adaptive execution for runtime join choice, partition coalescing and skew
-# splitting, and Arrow for the Python encoders.
+# splitting, Arrow for the Python encoders, and streaming state on disk instead of
+# in executor memory, as it grows with the keys seen.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

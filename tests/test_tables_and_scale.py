@@ -24,6 +24,7 @@ from rowvec.session import new_run_dir
 from rowvec.sources import tables
 from rowvec.sources.files import read_bank_directory, scan_csv_lenient
 from rowvec.streaming import jobs
+from rowvec.streaming.message_ingest import message_ingest_stream
 
 
 @pytest.fixture
@@ -57,7 +58,7 @@ def test_only_whole_json_objects_parse(spark):
     # Made-up texts, most of them deliberately malformed.
     texts = ['{"a":1}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":NaN}', "[1]", "", None, ' {"a":{"b":2}} ']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    good = {r.i for r in rows.where(jf.is_object(F.col("t"))).collect()}
+    good = {r.i for r in rows.where(jf.object_fields(F.col("t")).isNotNull()).collect()}
     assert good == {0, 8}
 
 
@@ -137,7 +138,7 @@ def test_streams_over_several_batches(spark, small):
     assert legs.count() == want.count() == legs.select("_id").distinct().count()
     assert want.exceptAll(legs.select(keys)).count() == 0
     messages = split_table(spark, small, "payment_messages", f"{root}/messages")
-    valid, _ = jobs.message_ingest_stream(spark, messages, f"{root}/out", f"{root}/c2", max_files_per_trigger=1)
+    valid, _ = message_ingest_stream(spark, messages, f"{root}/out", f"{root}/c2", max_files_per_trigger=1)
     got = spark.read.parquet(valid)
     assert got.count() == got.select("eventid").distinct().count() > 0
     changes = split_table(spark, small, "holder_changes", f"{root}/changes")
