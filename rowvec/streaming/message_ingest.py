@@ -40,10 +40,13 @@ def accept_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             continue
         if not state.exists:
             batch = batch if best is None else pd.concat([best, batch])
-            best = batch.nsmallest(1, "msg_id")
+            best = batch if len(batch) == 1 else batch.nsmallest(1, "msg_id")
             accepted = int(best["msg_id"].iloc[0])
+            if len(batch) == 1:  # most events have one message
+                continue
         refused = batch[batch["msg_id"] != accepted]
-        yield refused.assign(reasons=[[REPEATED]] * len(refused), fields=None)
+        if len(refused):
+            yield refused.assign(reasons=[[REPEATED]] * len(refused), fields=None)
     if best is not None:
         state.update((accepted,))
         yield best
