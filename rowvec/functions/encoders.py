@@ -11,7 +11,7 @@ Every encoder exposes ``encode(text) -> Column`` returning
 Two implementations:
 
 * :class:`HashingEncoder` - signed feature hashing (Weinberger et al., 2009),
-  deterministic and offline. Each Arrow batch is lower-cased in Arrow,
+  deterministic and offline. Texts are lower-cased in Arrow, a few at a time,
   tokenised, hashed through a bounded per-worker token cache, and turned into
   vectors by one vectorised ``bincount``. It is lexical, not semantic.
 * :class:`SentenceModelEncoder` - a pretrained sentence model exported to ONNX
@@ -30,7 +30,6 @@ import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -86,11 +85,29 @@ def token_hash(token: str) -> int:
     return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
 
 
-@F.arrow_udf(RESULT_TYPE)
-def _hashing_vectors(texts: pa.Array) -> pa.Array:
-    start = time.perf_counter()
+# Texts are encoded a few at a time, so that a task's memory depends neither on
+# the size of its Arrow batches nor on the length of their texts.
+PIECE_ROWS = 256
+PIECE_BYTES = 1 << 20
+
+
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut a batch into runs of at most ``PIECE_ROWS`` texts and about ``PIECE_BYTES``."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    piece = np.cumsum(size) // PIECE_BYTES + np.arange(len(texts)) // PIECE_ROWS
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.slice(start, end - start)
+
+
+def _results(vectors: pa.Array, failed: np.ndarray, elapsed: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([vectors, pa.array(failed), pa.array(elapsed)], fields=list(_RESULT_ARROW))
+
+
+def _hash_piece(texts: pa.Array) -> pa.Array:
+    start = time.perf_counter()
     n = len(texts)
     hashes: list[int] = []
     rows: list[int] = []
@@ -101,13 +118,15 @@ def _hashing_vectors(texts: pa.Array) -> pa.Array:
             hashes.append(token_hash(token))
             rows.append(i)
     matrix = hashed_matrix(np.array(hashes, dtype=np.int64), np.array(rows, dtype=np.int64), n, HASH_WIDTH)
-    valid = texts.is_valid().to_numpy(zero_copy_only=False)
-    vectors = _vectors_to_arrow(matrix, valid)
+    vectors = _vectors_to_arrow(matrix, texts.is_valid().to_numpy(zero_copy_only=False))
     per_row = (time.perf_counter() - start) * 1000.0 / max(n, 1)
-    return pa.StructArray.from_arrays(
-        [vectors, pa.array(np.zeros(n, dtype=bool)), pa.array(np.full(n, per_row))],
-        fields=list(_RESULT_ARROW),
-    )
+    return _results(vectors, np.zeros(n, dtype=bool), np.full(n, per_row))
+
+
+@F.arrow_udf(RESULT_TYPE)
+def _hashing_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield from map(_hash_piece, pieces(texts))
 
 
 def _ship() -> None:
@@ -176,44 +195,44 @@ class BatchEncoder(Encoder):
             _MODEL_CACHE[key] = self.load()
         return _MODEL_CACHE[key]
 
-    def _encode_series(self, texts: pd.Series) -> pd.DataFrame:
+    def _encode_piece(self, texts: Sequence[str | None]) -> pa.Array:
         model = self._model()
         n = len(texts)
         vectors: list = [None] * n
         failed = np.zeros(n, dtype=bool)
         elapsed = np.zeros(n)
-        present = [i for i, t in enumerate(texts) if t is not None and not pd.isna(t)]
+        present = [i for i, t in enumerate(texts) if t is not None]
         for lo in range(0, len(present), self.batch_size):
             chunk = present[lo: lo + self.batch_size]
             start = time.perf_counter()
             try:
-                out = np.asarray(self.encode_batch(model, [texts.iloc[i] for i in chunk]), float)
+                out = np.asarray(self.encode_batch(model, [texts[i] for i in chunk]), float)
                 if out.shape[0] != len(chunk):
                     raise ValueError("encoder returned a wrong number of vectors")
                 per_row = (time.perf_counter() - start) * 1000.0 / len(chunk)
                 for j, i in enumerate(chunk):
-                    vectors[i] = out[j].tolist()
+                    vectors[i] = out[j]
                     elapsed[i] = per_row
             except Exception:
                 for i in chunk:
                     one = time.perf_counter()
                     try:
-                        out = np.asarray(self.encode_batch(model, [texts.iloc[i]]), float)
-                        vectors[i] = out[0].tolist()
+                        vectors[i] = np.asarray(self.encode_batch(model, [texts[i]]), float)[0]
                     except Exception:
                         failed[i] = True
                     elapsed[i] = (time.perf_counter() - one) * 1000.0
-        return pd.DataFrame({"vector": vectors, "failed": failed, "elapsed_ms": elapsed})
+        return _results(pa.array(vectors, pa.list_(pa.float64())), failed, elapsed)
 
     def encode_udf(self):
         """The vectorised UDF (text -> result struct) running this encoder."""
         _ship()
         encoder = self
 
-        @F.pandas_udf(RESULT_TYPE)
-        def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf(RESULT_TYPE)
+        def _encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield encoder._encode_series(texts)
+                for piece in pieces(texts):
+                    yield encoder._encode_piece(piece.to_pylist())
 
         return _encode
 
@@ -221,6 +240,9 @@ class BatchEncoder(Encoder):
         return self.encode_udf()(text)
 
 
+WINDOWS = 4  # windows in one run of a sentence model: their piece vectors stay in the processor's cache
+
+
 class SentenceModelEncoder(BatchEncoder):
     """A pretrained sentence model exported to ONNX, with its ``tokenizer.json``.
 
@@ -260,7 +282,6 @@ class SentenceModelEncoder(BatchEncoder):
             tokenizer = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
             model = os.path.join(self.model_dir, "model.onnx")
         tokenizer.enable_truncation(self.max_tokens)
-        tokenizer.enable_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = self.threads
         session = onnxruntime.InferenceSession(
@@ -271,24 +292,27 @@ class SentenceModelEncoder(BatchEncoder):
     def encode_batch(self, model: object, texts: Sequence[str]) -> np.ndarray:
         tokenizer, session = model
         sums, pieces = np.zeros((len(texts), self.width)), np.zeros((len(texts), 1))
-        windows = [(i, w) for i, e in enumerate(tokenizer.encode_batch(list(texts))) for w in (e, *e.overflowing)]
-        for at in range(0, len(windows), self.batch_size):
-            rows, part = zip(*windows[at: at + self.batch_size])
-            total, count = self._pool(session, part)
-            np.add.at(sums, list(rows), total)
-            np.add.at(pieces, list(rows), count)
+        windows = [(i, w.ids) for i, e in enumerate(tokenizer.encode_batch_fast(list(texts))) for w in (e, *e.overflowing)]
+        # Windows of similar length share a run of the model, so that short ones are hardly padded.
+        windows.sort(key=lambda w: len(w[1]))
+        for at in range(0, len(windows), WINDOWS):
+            rows, part = zip(*windows[at: at + WINDOWS])
+            np.add.at(sums, list(rows), self._pool(session, part))
+            np.add.at(pieces, list(rows), np.array([[len(ids)] for ids in part]))
         mean = sums / np.clip(pieces, 1, None)
         return mean / np.clip(np.linalg.norm(mean, axis=1, keepdims=True), 1e-12, None)
 
     @staticmethod
-    def _pool(session: object, encodings: Sequence) -> tuple[np.ndarray, np.ndarray]:
-        """Sum of the piece vectors, and number of pieces, of each window."""
-        ids = np.array([e.ids for e in encodings], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in encodings], dtype=np.int64)
+    def _pool(session: object, windows: Sequence[Sequence[int]]) -> np.ndarray:
+        """Sum of the piece vectors of each window."""
+        ids = np.zeros((len(windows), max(map(len, windows))), dtype=np.int64)
+        mask = np.zeros_like(ids)
+        for i, window in enumerate(windows):
+            ids[i, : len(window)] = window
+            mask[i, : len(window)] = 1
         feeds = {"input_ids": ids, "attention_mask": mask}
         names = {i.name for i in session.get_inputs()}
         if "token_type_ids" in names:
             feeds["token_type_ids"] = np.zeros_like(ids)
         hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-        weights = mask[:, :, None].astype(hidden.dtype)
-        return (hidden * weights).sum(axis=1), weights.sum(axis=1)
+        return np.matmul(mask[:, None, :].astype(hidden.dtype), hidden)[:, 0]

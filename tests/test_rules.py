@@ -7,11 +7,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowvec import schemas
 from rowvec.functions import text as text_fn
+from rowvec.functions import encoders
 from rowvec.functions.encoders import BatchEncoder, HashingEncoder
 from rowvec.operators import changes as ch
 from rowvec.operators import embedding
@@ -190,3 +192,14 @@ def test_approximate_neighbours_are_found_where_many_cells_hold_them(spark):
     np.fill_diagonal(sims, -np.inf)
     true = np.argsort(-sims, axis=1)[:, :5]
     assert np.mean([len(got[i] & set(true[i])) / 5 for i in range(len(m))]) >= 0.9
+
+
+def test_large_batches_are_encoded_in_small_pieces():
+    # Made-up texts: many short ones, two long ones and a null.
+    texts = pa.array(["pay"] * 600 + ["x" * (3 << 20), None, "y " * (1 << 20)] + ["bank"] * 10)
+    cut = list(encoders.pieces(texts))
+    assert pa.concat_arrays(cut).equals(texts)
+    assert max(map(len, cut)) <= encoders.PIECE_ROWS
+    assert all(sum(len(t or '') > encoders.PIECE_BYTES for t in c.to_pylist()) <= 1 for c in cut)
+    vectors = list(encoders._hashing_vectors.func(iter([texts, texts.slice(0, 0)])))
+    assert max(map(len, vectors)) <= encoders.PIECE_ROWS and sum(map(len, vectors)) == len(texts)
