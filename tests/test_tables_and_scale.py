@@ -199,6 +199,23 @@ def test_long_texts_are_encoded_whole(spark, small):
     assert not np.allclose(got[1], got[2], atol=1e-4)  # words far behind the first window count
 
 
+def test_short_texts_are_not_padded_to_long_ones(spark, small):
+    files = {r.file_name: bytes(r.content) for r in tables.load(spark, small, "model_files").collect()}
+    encoder = SentenceModelEncoder(files=files)
+    tokenizer, session = encoder.load()
+    sizes = []
+
+    class Watched:
+        get_inputs = session.get_inputs
+
+        def run(self, names, feeds):
+            sizes.append(feeds["input_ids"].size)
+            return session.run(names, feeds)
+
+    encoder.encode_batch((tokenizer, Watched()), ["bank"] * 28 + ["payment to bank " * 60] * 4)
+    assert sum(sizes) < 2 * sum(len(e.ids) for e in tokenizer.encode_batch(["bank"] * 28 + ["payment to bank " * 60] * 4))
+
+
 def test_typed_functions_can_be_replaced(spark, small):
     got = sql_jobs.sql_typed_functions(spark, small)
     requests = tables.load(spark, small, "payment_requests").dropDuplicates(["request_id"])
