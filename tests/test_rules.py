@@ -203,3 +203,19 @@ def test_large_batches_are_encoded_in_small_pieces():
     assert all(sum(len(t or '') > encoders.PIECE_BYTES for t in c.to_pylist()) <= 1 for c in cut)
     vectors = list(encoders._hashing_vectors.func(iter([texts, texts.slice(0, 0)])))
     assert max(map(len, vectors)) <= encoders.PIECE_ROWS and sum(map(len, vectors)) == len(texts)
+
+
+def test_tiles_are_compared_both_ways_and_sent_packed(spark):
+    rng = np.random.default_rng(8)
+    m = rng.standard_normal((1500, 24))
+    m[100:400] = m[100]  # many equal vectors: the smallest IDs come first
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    ids, (q, c) = np.arange(1500), (m[:700], m[700:])
+    got = neighbours._compare(ids[:700], q, ids[700:], c, 5, both=True)
+    sims = np.round(m @ m.T, neighbours.SIM_DECIMALS)
+    for i in ids:
+        other = ids[700:] if i < 700 else ids[:700]
+        want = other[np.lexsort((other, -sims[i, other]))[:5]]
+        assert got.neighbour_id[got._id == i].tolist() == want.tolist()
+    df = spark.createDataFrame([(i, i % 3, row.tolist()) for i, row in enumerate(m)], "_id long, tile int, vector array<double>")
+    assert neighbours._packed(df).count() == 3  # whole tiles are sent to their comparisons, not single vectors
