@@ -4,6 +4,9 @@ What a change takes away from its old group can't be read off the feed: before i
 missing or wrong, and events arrive late or twice. So Spark's keyed state remembers the group
 and log position of each row. A batch looks up the rows that it changes and
 writes what each group gained or lost, which is all that a reader has to add up.
+
+Rows share a state entry with others whose key has a similar hash. An entry is compared with a batch as a
+whole, as a call for every single row would take far longer than the comparison.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,23 +26,43 @@ from rowvec.session import join_path, ship_package
 from rowvec.sources.tables import read_stream
 from rowvec.streaming.jobs import run_batches
 
-STATE = "seq long, alive boolean, grp string, amount decimal(18,2)"
+ENTRIES = 1 << 12  # state entries that share all rows; part of a checkpoint's format
+STATE = "rows binary"
 MOVES = "grp string, gained long, amount decimal(18,2)"
+KEPT = pa.schema([("key", pa.string()), ("seq", pa.int64()), ("alive", pa.bool_()), ("grp", pa.string()),
+                  ("amount", pa.decimal128(18, 2)), ("new", pa.bool_())])
+
+
+def _to_bytes(rows: pd.DataFrame, schema: pa.Schema) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False))
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(stored).read_all().to_pandas()
 
 
-def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a row's newest version changes: its old group loses one row and its amount, its new one gains them."""
-    before = state.get if state.exists else (-1, False, None, None)
+def moves(entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newest versions change: a row's old group loses it and its amount, its new one gains them."""
+    before = _from_bytes(bytes(state.get[0])) if state.exists else None
     newest = before
     for batch in batches:
-        at = batch["seq"].to_numpy().argmax()
-        if batch["seq"].iloc[at] > newest[0]:
-            group, amount = (None if pd.isna(v) else v for v in (batch["grp"].iloc[at], batch["amount"].iloc[at]))
-            newest = (int(batch["seq"].iloc[at]), bool(batch["alive"].iloc[at]), group, amount)
-    if newest[0] > before[0]:
-        state.update(newest)
-    gained = [(v[2], n, None if v[3] is None else n * v[3]) for v, n in ((before, -1), (newest, 1)) if v[1] and before[1:] != newest[1:]]
-    yield pd.DataFrame(gained, columns=["grp", "gained", "amount"])
+        rows = batch[["key", "seq", "alive", "grp", "amount"]].assign(new=True)
+        rows = rows if newest is None else pd.concat([newest, rows], ignore_index=True)
+        # Of versions at the same position the one that came first stays.
+        newest = rows.sort_values("seq", ascending=False, kind="stable").drop_duplicates("key")
+    changed = newest[newest["new"].astype(bool)]
+    if changed.empty:
+        return
+    state.update((_to_bytes(newest.assign(new=False), KEPT),))
+    gained = changed[changed["alive"].astype(bool)].assign(gained=1)
+    if before is not None:
+        lost = before[before["key"].isin(changed["key"]) & before["alive"].astype(bool)]
+        lost = lost.assign(gained=-1, amount=[None if pd.isna(a) else -a for a in lost["amount"]])
+        gained = pd.concat([lost, gained]) if len(lost) else gained
+    yield gained[["grp", "gained", "amount"]]
 
 
 def count_by_group(versions: DataFrame, target: str, name: str, checkpoint: str, available_now: bool = True) -> None:
@@ -49,7 +73,8 @@ def count_by_group(versions: DataFrame, target: str, name: str, checkpoint: str,
     ship_package(versions.sparkSession)
     if "amount" not in versions.columns:
         versions = versions.withColumn("amount", F.lit(None).cast("decimal(18,2)"))
-    gained = versions.groupBy("key").applyInPandasWithState(moves, MOVES, STATE, "append", GroupStateTimeout.NoTimeout)
+    keyed = versions.withColumn("key", F.col("key").cast("string")).withColumn("entry", F.pmod(F.xxhash64("key"), F.lit(ENTRIES)))
+    gained = keyed.groupBy("entry").applyInPandasWithState(moves, MOVES, STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.groupBy("grp").agg(F.sum("gained").alias("gained"), F.sum("amount").cast("decimal(28,2)").alias("amount")) \

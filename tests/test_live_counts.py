@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rowvec.functions import json_fields as jf
 from rowvec.plans import holder_changes
 from rowvec.sources.tables import load
-from rowvec.streaming.live_counts import holders_per_province, hourly_payment_volume
+from rowvec.streaming.live_counts import holders_per_province, hourly_payment_volume, moves
 
 
 def test_holders_per_province(spark, small, tmp_path):
@@ -36,3 +38,24 @@ def test_hourly_volume_in_parts(spark, small, tmp_path):
     want = hourly_payment_volume(spark, f"{small}/payment_legs.parquet", at["whole"], at["again"])
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
     assert got.agg(F.sum("payments")).first()[0] == len({r.eventid for r in rows if r.direction == "outbound"})
+
+
+class Entry:
+    """One state entry, as Spark hands it over."""
+
+    exists, get = False, None
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def test_rows_of_one_state_entry_are_compared_together():
+    """Several keys, one of them null, share an entry; an older version and a repeated one change nothing."""
+    state, columns = Entry(), ["key", "seq", "alive", "grp", "amount"]
+    first = [("a", 2, True, "x", Decimal("1.50")), ("b", 1, True, "x", None), (None, 1, True, None, Decimal("2.00")), ("a", 1, True, "y", None)]
+    later = [("a", 3, True, "y", Decimal("4.00")), ("b", 2, False, None, None), (None, 1, True, None, Decimal("2.00")), ("c", 1, True, "x", None)]
+    step = lambda rows: sorted((tuple(None if pd.isna(v) else v for v in r) for out in moves((0,), iter([pd.DataFrame(rows, columns=columns)]), state)
+                                for r in out.itertuples(index=False)), key=str)
+    assert step(first) == sorted([("x", 1, Decimal("1.50")), ("x", 1, None), (None, 1, Decimal("2.00"))], key=str)
+    assert step(later) == sorted([("x", -1, Decimal("-1.50")), ("y", 1, Decimal("4.00")), ("x", -1, None), ("x", 1, None)], key=str)
+    assert step(first + later) == []
