@@ -11,9 +11,9 @@ Every encoder exposes ``encode(text) -> Column`` returning
 Two implementations:
 
 * :class:`HashingEncoder` - signed feature hashing (Weinberger et al., 2009),
-  deterministic and offline. Texts are lower-cased in Arrow, a few at a time,
-  tokenised, hashed through a bounded per-worker token cache, and turned into
-  vectors by one vectorised ``bincount``. It is lexical, not semantic.
+  deterministic and offline. Texts are lower-cased and tokenised as Arrow arrays, a
+  few at a time, their distinct tokens hashed through a bounded per-worker cache, and
+  turned into vectors by one vectorised ``bincount``. It is lexical, not semantic.
 * :class:`SentenceModelEncoder` - a pretrained sentence model exported to ONNX
   (for example all-MiniLM-L6-v2, 384 values), loaded once per Python worker and
   used for inference only, in batches.
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
 import time
 from collections.abc import Iterator, Sequence
 
@@ -73,7 +72,7 @@ def _vectors_to_arrow(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
 
 
 # Tokens: maximal runs of ASCII lower-case letters and digits after lower-casing.
-_TOKEN_RE = re.compile("[a-z0-9]+")
+_IN_TOKEN = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8))
 # Hashes of recently seen tokens, per Python worker; bounded so memory does not
 # grow with the vocabulary of the data.
 TOKEN_CACHE_SIZE = 1 << 18
@@ -85,6 +84,27 @@ def token_hash(token: str) -> int:
     return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
 
 
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All tokens of the texts in their order, and for each the number of its text."""
+    lower = pc.utf8_lower(pc.fill_null(texts, "")).cast(pa.string())
+    borders = np.frombuffer(lower.buffers()[1], np.int32)[lower.offset: lower.offset + len(lower) + 1] if len(lower) else np.zeros(1, np.int32)
+    if borders[0] == borders[-1]:
+        return pa.array([], pa.string()), np.zeros(0, dtype=np.int64)
+    data = np.frombuffer(lower.buffers()[2], np.uint8)[borders[0]: borders[-1]]
+    firsts = borders[:-1] - borders[0]
+    inside = _IN_TOKEN[data]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    within = firsts[firsts < len(data)]
+    starts[within] = inside[within]  # no token goes on into the next text
+    at = np.flatnonzero(starts)
+    # Without the bytes between them, tokens lie end to end, as Arrow stores strings.
+    ends = np.cumsum(inside, dtype=np.int32)
+    offsets = np.append(ends[at] - 1, ends[-1]).astype(np.int32)
+    found = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    return found, np.searchsorted(firsts, at, side="right") - 1
+
+
 # Texts are encoded a few at a time, so that a task's memory depends neither on
 # the size of its Arrow batches nor on the length of their texts.
 PIECE_ROWS = 256
@@ -109,15 +129,10 @@ def _results(vectors: pa.Array, failed: np.ndarray, elapsed: np.ndarray) -> pa.A
 def _hash_piece(texts: pa.Array) -> pa.Array:
     start = time.perf_counter()
     n = len(texts)
-    hashes: list[int] = []
-    rows: list[int] = []
-    for i, text in enumerate(pc.utf8_lower(texts).to_pylist()):
-        if text is None:
-            continue
-        for token in _TOKEN_RE.findall(text):
-            hashes.append(token_hash(token))
-            rows.append(i)
-    matrix = hashed_matrix(np.array(hashes, dtype=np.int64), np.array(rows, dtype=np.int64), n, HASH_WIDTH)
+    found, rows = tokens(texts)
+    coded = found.dictionary_encode()  # a token is hashed once, however often it occurs
+    hashes = np.array([token_hash(t) for t in coded.dictionary.to_pylist()], dtype=np.int64)[coded.indices.to_numpy()]
+    matrix = hashed_matrix(hashes, rows, n, HASH_WIDTH)
     vectors = _vectors_to_arrow(matrix, texts.is_valid().to_numpy(zero_copy_only=False))
     per_row = (time.perf_counter() - start) * 1000.0 / max(n, 1)
     return _results(vectors, np.zeros(n, dtype=bool), np.full(n, per_row))

@@ -7,15 +7,19 @@ landing whole in a single task.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvec.functions import json_fields as jf
 from rowvec.operators.quality import one_row_per_event
 from rowvec.operators.components import connected_components
-from rowvec.session import cut_lineage
+from rowvec.session import cut_lineage, ship_package
 
 
 def holder_totals(legs: DataFrame) -> DataFrame:
@@ -73,14 +77,18 @@ def party_components(legs: DataFrame) -> DataFrame:
     return nodes.join(linked, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
-def _cosine_to_rest(vector: Column, total: Column) -> Column:
-    """Cosine between ``vector`` and ``total`` without it; null where either is all zero."""
-    pairs = F.zip_with(vector, total, lambda v, t: F.struct(v.alias("v"), (t - v).alias("rest")))
-    start = F.struct(*[F.lit(0.0).alias(c) for c in ("dot", "own", "rest")])
-    add = lambda s, p: F.struct((s["dot"] + p["v"] * p["rest"]).alias("dot"), (s["own"] + p["v"] * p["v"]).alias("own"),
-                                (s["rest"] + p["rest"] * p["rest"]).alias("rest"))
-    cosine = lambda s: F.when((s["own"] > 0) & (s["rest"] > 0), s["dot"] / (F.sqrt(s["own"]) * F.sqrt(s["rest"])))
-    return F.aggregate(pairs, start, add, cosine)
+@F.arrow_udf(T.DoubleType())
+def _cosine_to_rest(vectors: pa.Array, totals: pa.Array) -> pa.Array:
+    """Cosine between each vector and its total without it; null where either is null or all zero."""
+    known = pc.and_(vectors.is_valid(), totals.is_valid())
+    at = np.flatnonzero(known.to_numpy(zero_copy_only=False))
+    cosine = np.full(len(vectors), np.nan)
+    if len(at):
+        own, total = (a.filter(known).flatten().to_numpy(zero_copy_only=False).reshape(len(at), -1) for a in (vectors, totals))
+        rest = total - own
+        dot, a, b = (np.einsum("ij,ij->i", x, y) for x, y in ((own, rest), (own, own), (rest, rest)))
+        cosine[at] = np.divide(dot, np.sqrt(a) * np.sqrt(b), out=np.full(len(at), np.nan), where=(a > 0) & (b > 0))
+    return pa.array(cosine, mask=np.isnan(cosine))
 
 
 def similarity_to_rest(vectors: DataFrame, group: str, vector: str) -> DataFrame:
@@ -89,6 +97,7 @@ def similarity_to_rest(vectors: DataFrame, group: str, vector: str) -> DataFrame
     Each task adds up its own rows first, so only one sum per group and task is shuffled. The sums
     are written before the join, so that adaptive execution can split a busy group.
     """
+    ship_package(vectors.sparkSession)
     sums = cut_lineage(vectors.groupBy(group).agg(
         (F.count(F.lit(1)) - 1).alias("others"), vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)))).alias("_total")))
     compared = F.when(F.col("others") > 0, _cosine_to_rest(F.col(vector), F.col("_total")))

@@ -219,3 +219,15 @@ def test_tiles_are_compared_both_ways_and_sent_packed(spark):
         assert got.neighbour_id[got._id == i].tolist() == want.tolist()
     df = spark.createDataFrame([(i, i % 3, row.tolist()) for i, row in enumerate(m)], "_id long, tile int, vector array<double>")
     assert neighbours._packed(df).count() == 3  # whole tiles are sent to their comparisons, not single vectors
+
+
+def test_each_token_is_hashed_once_for_many_texts(monkeypatch):
+    """Tokens end at other characters and at the end of their text, and are hashed once however often they occur."""
+    given = []
+    monkeypatch.setattr(encoders, "token_hash", lambda token: given.append(token) or len(given))
+    texts = pa.array(["x", "Ab-12 ab", None, "", "ab", "12é9", "\u212a"])  # the Kelvin sign's lower case is k
+    found, rows = encoders.tokens(texts)
+    assert list(zip(found.to_pylist(), rows.tolist())) == [
+        ("x", 0), ("ab", 1), ("12", 1), ("ab", 1), ("ab", 4), ("12", 5), ("9", 5), ("k", 6)]
+    assert len(encoders._hash_piece(texts)) == len(texts)
+    assert sorted(given) == ["12", "9", "ab", "k", "x"]
