@@ -107,7 +107,7 @@ def append_legs(spark: SparkSession, tables_dir: str, location: str | None = Non
     if tables.path_exists(spark, location):
         start = max(start, (spark.read.parquet(location).agg(F.max("_id")).first()[0] or 0) + 1)
     numbered = pay.assign_ids(payment_ledger(spark, tables_dir), start)
-    numbered.select(*schemas.TRANSACTION_COLUMNS).write.mode("append").parquet(location)
+    numbered.select(*schemas.TRANSACTION_COLUMNS).write.mode("append").option("compression", "zstd").parquet(location)
     return location
 
 
