@@ -26,6 +26,13 @@ def test_search(spark, small):
     assert got["payroll", "accountholders"] == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_search_encodes_rows_once(spark, small):
+    found = analytics.embedded_text_search(spark, small)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [_hashing_vectors(") == 2  # one for each table
+    assert analytics.embedded_text_search(spark, small, [None, "?!"]).isEmpty()
+
+
 def test_edges_end_in_nodes(spark, small):
     edges = analytics.payment_graph_tables(spark, small)
     nodes = {r.nationalid: (r.firstname, r.lastname) for r in spark.table("graph.payment_nodes").collect()}
