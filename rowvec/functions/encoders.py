@@ -74,8 +74,9 @@ def _vectors_to_arrow(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
 # Tokens: maximal runs of ASCII lower-case letters and digits after lower-casing.
 _IN_TOKEN = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8))
 # Hashes of recently seen tokens, per Python worker; bounded so memory does not
-# grow with the vocabulary of the data.
-TOKEN_CACHE_SIZE = 1 << 18
+# grow with the vocabulary of the data. Frequent tokens stay in it; of keys and
+# numbers, which hardly recur, a larger one would only keep more.
+TOKEN_CACHE_SIZE = 1 << 15
 
 
 @functools.lru_cache(maxsize=TOKEN_CACHE_SIZE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -231,3 +232,13 @@ def test_each_token_is_hashed_once_for_many_texts(monkeypatch):
         ("x", 0), ("ab", 1), ("12", 1), ("ab", 1), ("ab", 4), ("12", 5), ("9", 5), ("k", 6)]
     assert len(encoders._hash_piece(texts)) == len(texts)
     assert sorted(given) == ["12", "9", "ab", "k", "x"]
+
+
+def test_token_cache_stays_small():
+    encoders.token_hash.cache_clear()
+    tracemalloc.start()
+    for number in range(150_000):
+        encoders.token_hash(f"account{number}")
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 12e6
