@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from rowvec import schemas
 from rowvec.functions import json_fields as jf
-from rowvec.functions.encoders import SentenceModelEncoder
+from rowvec.functions.encoders import SentenceModelEncoder, word_pieces
 from rowvec.operators import changes as ch
-from rowvec.operators import neighbours, payment_stats, quality
+from rowvec.operators import embedding, neighbours, payment_stats, quality
 from rowvec.operators.components import connected_components
 from rowvec.operators.holder_at_time import attach_holder_at_time
 from rowvec.plans import analytics, holder_changes, nested_tables, payments, profiles, sql_jobs
@@ -216,6 +216,33 @@ def test_short_texts_are_not_padded_to_long_ones(spark, small):
     assert sum(sizes) < 2 * sum(len(e.ids) for e in tokenizer.encode_batch(["bank"] * 28 + ["payment to bank " * 60] * 4))
 
 
+def test_repeated_words_are_looked_up_once(spark, small):
+    files = {r.file_name: bytes(r.content) for r in tables.load(spark, small, "model_files").collect()}
+    tokenizer, _ = SentenceModelEncoder(files=files).load()
+    asked = []
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    texts = ["payment to bank " * 300, "", "Payment: to\tbank [SEP]  \u00c9t\u00e9 \u4e2d\u6587", "bank", " "]
+    got = [list(ids) for ids in word_pieces(Watched(), texts)]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == len(set(asked)) < 10
+
+
+def test_model_input_is_dealt_evenly(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(10 * cores).repartition(cores + 1).write.parquet(f"{tmp_path}/many")  # one file more than there are cores
+    many = spark.read.parquet(f"{tmp_path}/many")
+    rows = [len(p) for p in embedding.spread_for_python(many, runs_model=True).rdd.glom().collect()]
+    assert len(rows) >= 4 * cores and sum(rows) == 10 * cores and max(rows) <= 10
+
+
 def test_typed_functions_can_be_replaced(spark, small):
     got = sql_jobs.sql_typed_functions(spark, small)
     requests = tables.load(spark, small, "payment_requests").dropDuplicates(["request_id"])
